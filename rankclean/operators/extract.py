@@ -129,6 +129,25 @@ def helper_map(columns: str, fields: str) -> str:
     return f"map_from_entries(filter(array({', '.join(entries)}), {e} -> {e} IS NOT NULL))"
 
 
+def helper_names(columns: str) -> str:
+    """Names of the helper columns a table with ``columns`` gets, in helper order."""
+    entries = ", ".join(f"CASE WHEN array_contains({columns}, {lit(h)}) THEN {lit(h + config.HELPER_SUFFIX)} END"
+                        for h, _ in _helper_specs())
+    e = var("e")
+    return f"filter(array({entries}), {e} -> {e} IS NOT NULL)"
+
+
+def helper_pairs(columns: str, fields: str) -> str:
+    """``struct(field, raw, cleaned)`` for each helper field present, in helper order."""
+    entries = []
+    for header, parse in _helper_specs():
+        raw = f"try_element_at({fields}, {lit(header)})"
+        entries.append(f"CASE WHEN array_contains({columns}, {lit(header)}) THEN named_struct("
+                       f"'field', {lit(header)}, 'raw', {raw}, 'cleaned', {parse(raw)}) END")
+    e = var("e")
+    return f"filter(array({', '.join(entries)}), {e} -> {e} IS NOT NULL)"
+
+
 def helper_count(columns: str) -> str:
     """Number of helper columns a table with ``columns`` gets."""
     return "(" + " + ".join(f"CAST(array_contains({columns}, {lit(h)}) AS INT)" for h, _ in _helper_specs()) + ")"
