@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 
 from rankclean import config
 from rankclean.functions import numbers
+from rankclean.functions.arrays import keep_where, spread, unnest
 from rankclean.functions.text import contains_any, let, lit, reset_vars, var
 from rankclean.operators import layout
 from rankclean.operators.fallback import title_sections
@@ -85,7 +86,7 @@ def analyse_exports(files: DataFrame, keep_title_rows: bool = False) -> DataFram
     """
     reset_vars()
     s, t = var("s"), var("s")
-    df = _with_sheets(files)
+    df = _with_sheets(spread(files, "file_id"))
     df = df.withColumn("sheets", F.expr(f"transform(sheets, {s} -> {layout.analyse_sheet(s, keep_title_rows)})"))
     df = df.withColumn("grid_tables", F.expr(f"flatten(transform(sheets, {t} -> {t}.tables))"))
     df = df.withColumn("used_fallback", F.expr("kind = 'text' AND size(grid_tables) = 0"))
@@ -160,18 +161,17 @@ def clean_records(analysed: DataFrame, renames: dict[str, str]) -> DataFrame:
     ``helpers`` maps ``<header>_filter`` to its double for the helper fields the
     table has.
     """
-    rows = analysed.where(F.col("main").isNotNull()).select(
+    rows = unnest(keep_where(analysed, F.col("main").isNotNull()), "main.data", "row", [
         "file_id", "path", F.col("main.table_name").alias("table_name"),
         F.col("main.columns").alias("columns"),
-        F.expr(renamed_columns("main.columns", renames)).alias("renamed"),
-        F.explode("main.data").alias("row"))
+        F.expr(renamed_columns("main.columns", renames)).alias("renamed")])
     return rows.select(
         "file_id", "path", "table_name", F.col("row.row_no").alias("row_no"),
         F.expr("map_from_arrays(renamed, row.cells)").alias("fields"),
         F.expr(helper_map("columns", "map_from_arrays(columns, row.cells)")).alias("helpers"))
 
 
-def manifest(analysed: DataFrame) -> DataFrame:
+def manifest(analysed: DataFrame, extra: list | tuple = ()) -> DataFrame:
     """Status of every file: ``ok`` or ``failed`` with the reason, result size."""
     error = (F.when(F.col("legacy"), F.lit(config.ERROR_UNSUPPORTED))
              .when(~F.col("readable"), F.lit(config.ERROR_UNREADABLE))
@@ -184,4 +184,4 @@ def manifest(analysed: DataFrame) -> DataFrame:
         error.alias("error"),
         F.when(ok, F.col("main.n_rows")).alias("n_rows"),
         F.when(ok, n_columns).cast("int").alias("n_columns"),
-        F.when(F.col("kind") == "text", F.col("lossy")).alias("lossy"))
+        F.when(F.col("kind") == "text", F.col("lossy")).alias("lossy"), *extra)

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rankclean import config
+from rankclean.functions.arrays import keep_where, unnest
 from rankclean.functions.text import let, lit, strip, var
 from rankclean.operators import canonical, extract, layout, profile
 from rankclean.operators.layout import unique_names
@@ -56,55 +57,67 @@ def _text_files(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def scan_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     """Ordered, stripped, non-blank lines of every text export."""
-    return _text_files(spark, base_dir).select(
-        "file_id", F.posexplode("lines").alias("line_no", "line")) \
-        .select("file_id", F.col("line_no").cast("bigint"), "line")
+    lines = unnest(_text_files(spark, base_dir), "lines", "line", ["file_id"], pos="line_no")
+    return lines.select("file_id", F.col("line_no").cast("bigint"), "line")
 
 
 def detect_delimiter(spark: SparkSession, base_dir: str) -> DataFrame:
     """Delimiter of every text export with lines, and whether it occurs at all."""
     from rankclean.sources.text_grid import delimiter_choice
-    return _text_files(spark, base_dir).where(F.size("lines") > 0).select(
+    return keep_where(_text_files(spark, base_dir), F.size("lines") > 0).select(
         "file_id", F.expr(delimiter_choice("lines")).alias("d")).select("file_id", "d.delimiter", "d.found")
 
 
 def split_grid(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rectangular grid of stripped cells of every text export whose delimiter occurs."""
-    a = analysed(spark, base_dir).where(F.col("grid").isNotNull())
-    return a.select("file_id", F.col("grid.width").alias("width"),
-                    F.posexplode("grid.rows").alias("row_no", "cells")) \
-        .select("file_id", F.col("row_no").cast("bigint"), "width", "cells")
+    a = keep_where(analysed(spark, base_dir), F.col("grid").isNotNull())
+    rows = unnest(a, "grid.rows", "cells", ["file_id", F.col("grid.width").alias("width")], pos="row_no")
+    return rows.select("file_id", F.col("row_no").cast("bigint"), "width", "cells")
 
 
-def _sheet_rows(a: DataFrame) -> DataFrame:
-    """One row per present grid row of every sheet, with the sheet's analysis."""
-    sheets = a.select("file_id", "kind", F.explode("sheets").alias("s"))
-    return sheets.select("file_id", "kind", "s", F.posexplode("s.rows").alias("row_no", "cells")) \
-        .where(F.col("cells").isNotNull())
+def _sheets(a: DataFrame, *keep) -> DataFrame:
+    """One row ``s`` per sheet of every analysed file."""
+    return unnest(a, "sheets", "s", ["file_id", *keep])
+
+
+def _sheet_rows(a: DataFrame, **per_row: str) -> DataFrame:
+    """One row per present grid row of every sheet: ``file_id, sheet_no, sheet, row_no, cells``.
+
+    ``per_row`` adds columns given as SQL over the sheet ``s`` and the row
+    position ``i``. Rows are built inside the sheet's own projection, so no
+    output row carries a copy of the whole sheet.
+    """
+    i = var("i")
+    fields = "".join(f", {lit(name)}, {sql.replace('{i}', i)}" for name, sql in per_row.items())
+    rows = (f"transform({layout.positions('s.rows')}, {i} -> named_struct("
+            f"'row_no', CAST({i} AS BIGINT), 'cells', get(s.rows, {i}){fields}))")
+    out = unnest(_sheets(a), F.expr(rows), "r", ["file_id", F.col("s.sheet_no").alias("sheet_no"),
+                                                 F.col("s.sheet").alias("sheet")])
+    return out.where(F.col("r.cells").isNotNull()).select("file_id", "sheet_no", "sheet", "r.*")
 
 
 def scan_workbook_grid(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every present row of every non-empty sheet of readable workbooks."""
     a = analysed(spark, base_dir).where(F.col("kind") == "excel")
-    return _sheet_rows(a).select("file_id", F.col("s.sheet_no").alias("sheet_no"),
-                                 F.col("s.sheet").alias("sheet"), F.col("row_no").cast("bigint"), "cells")
+    return _sheet_rows(a).select("file_id", "sheet_no", "sheet", "row_no", "cells")
 
 
 def scan_workbook_tables(spark: SparkSession, base_dir: str, all_sheets: bool = False) -> DataFrame:
     """Workbooks read header-first: the first present row names the columns."""
     a = analysed(spark, base_dir).where(F.col("kind") == "excel")
-    sheets = a.select("file_id", F.explode("sheets").alias("s")) if all_sheets else \
-        a.where(F.size("sheets") > 0).select("file_id", F.col("sheets")[0].alias("s"))
+    sheets = _sheets(a) if all_sheets else \
+        keep_where(a, F.size("sheets") > 0).select("file_id", F.col("sheets")[0].alias("s"))
     i = var("i")
     first = f"get(filter({layout.positions('s.rows')}, {i} -> get(s.rows, {i}) IS NOT NULL), 0)"
     with_header = sheets.withColumn("header_row", F.expr(first)).withColumn(
         "names", F.expr(layout.header_names("get(s.rows, header_row)", "s.width")))
-    rows = with_header.select("file_id", F.col("s.sheet_no").alias("sheet_no"), "header_row", "names",
-                              F.posexplode("s.rows").alias("row_no", "cells")) \
-        .where((F.col("row_no") > F.col("header_row")) & F.col("cells").isNotNull())
-    cells = rows.select("file_id", "sheet_no", F.col("row_no").cast("bigint"),
-                        F.explode(F.arrays_zip(F.col("names").alias("column_name"),
-                                               F.col("cells").alias("value"))).alias("c"))
+    j = var("j")
+    later = (f"transform(filter({layout.positions('s.rows')}, {j} -> {j} > header_row "
+             f"AND get(s.rows, {j}) IS NOT NULL), {j} -> named_struct('row_no', CAST({j} AS BIGINT), "
+             f"'cells', get(s.rows, {j})))")
+    rows = unnest(with_header, F.expr(later), "r", ["file_id", F.col("s.sheet_no").alias("sheet_no"), "names"])
+    cells = unnest(rows, F.arrays_zip(F.col("names").alias("column_name"), F.col("r.cells").alias("value")),
+                   "c", ["file_id", "sheet_no", F.col("r.row_no").alias("row_no")])
     return cells.where(F.col("c.value").isNotNull()).select(
         "file_id", "sheet_no", "row_no", F.col("c.column_name").alias("column_name"),
         F.col("c.value").alias("value"))
@@ -125,15 +138,14 @@ def scan_plain_csv(spark: SparkSession, base_dir: str) -> DataFrame:
     One row per (file, data line, column): the first non-blank line names the
     columns; quoted fields may hold commas and doubled quotes.
     """
-    files = _text_files(spark, base_dir).where(F.col("charset").isin("utf-8", "utf-8-bom")
-                                               & (F.size("lines") > 1))
+    files = keep_where(_text_files(spark, base_dir), F.col("charset").isin("utf-8", "utf-8-bom")
+                       & (F.size("lines") > 1))
     c = var("c")
     cells = lambda line: f"transform(split({line}, {lit(_CSV_SPLIT)}, -1), {c} -> {_unquote(c)})"
-    parsed = files.select("file_id", F.expr(cells("lines[0]")).alias("names"),
-                          F.posexplode("lines").alias("row_no", "line")).where(F.col("row_no") > 0)
-    zipped = parsed.select("file_id", F.col("row_no").cast("bigint"),
-                           F.posexplode(F.expr(cells("line"))).alias("column_no", "value"),
-                           "names")
+    parsed = unnest(files, "lines", "line", ["file_id", F.expr(cells("lines[0]")).alias("names")],
+                    pos="row_no").where(F.col("row_no") > 0)
+    zipped = unnest(parsed, F.expr(cells("line")), "value",
+                    ["file_id", F.col("row_no").cast("bigint").alias("row_no"), "names"], pos="column_no")
     return zipped.where(F.col("column_no") < F.size("names")).select(
         "file_id", "row_no", F.expr("get(names, column_no)").alias("column_name"), "value")
 
@@ -142,40 +154,37 @@ def scan_plain_csv(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def detect_headers(spark: SparkSession, base_dir: str) -> DataFrame:
     """Strict header flag of every grid row."""
-    rows = _sheet_rows(analysed(spark, base_dir))
-    return rows.select("file_id", F.col("s.sheet_no").alias("sheet_no"), F.col("row_no").cast("bigint"),
-                       F.expr("get(s.strict, row_no)").alias("is_header"))
+    rows = _sheet_rows(analysed(spark, base_dir), is_header="get(s.strict, {i})")
+    return rows.select("file_id", "sheet_no", "row_no", "is_header")
 
 
 def detect_headers_relaxed(spark: SparkSession, base_dir: str) -> DataFrame:
     """Header flag in force (relaxed test in sheets with no strict header)."""
-    rows = _sheet_rows(analysed(spark, base_dir))
-    return rows.select("file_id", F.col("s.sheet_no").alias("sheet_no"), F.col("row_no").cast("bigint"),
-                       F.expr("get(s.flags, row_no)").alias("is_header"), F.col("s.relaxed").alias("relaxed"))
+    rows = _sheet_rows(analysed(spark, base_dir), is_header="get(s.flags, {i})", relaxed="s.relaxed")
+    return rows.select("file_id", "sheet_no", "row_no", "is_header", "relaxed")
 
 
 def segment_tables(spark: SparkSession, base_dir: str, keep_title_rows: bool = False) -> DataFrame:
     """Data rows of every header block, with their table and header row."""
     a = analysed(spark, base_dir, keep_title_rows)
-    sheets = a.select("file_id", F.explode("sheets").alias("s"))
-    owned = sheets.select("file_id", "s", F.posexplode("s.block_of").alias("row_no", "table_no")) \
-        .where(F.col("table_no") > 0)
-    return owned.select("file_id", F.col("s.sheet_no").alias("sheet_no"), "table_no",
-                        F.col("row_no").cast("bigint"),
-                        F.expr("CAST(get(s.headers, table_no - 1) AS BIGINT)").alias("header_row_no"))
+    i = var("i")
+    owned = (f"transform(filter({layout.positions('s.block_of')}, {i} -> get(s.block_of, {i}) > 0), "
+             f"{i} -> named_struct('table_no', get(s.block_of, {i}), 'row_no', CAST({i} AS BIGINT), "
+             f"'header_row_no', CAST(get(s.headers, get(s.block_of, {i}) - 1) AS BIGINT)))")
+    rows = unnest(_sheets(a), F.expr(owned), "r", ["file_id", F.col("s.sheet_no").alias("sheet_no")])
+    return rows.select("file_id", "sheet_no", "r.table_no", "r.row_no", "r.header_row_no")
 
 
 def _blocks(a: DataFrame) -> DataFrame:
-    sheets = a.select("file_id", "used_fallback", F.explode("sheets").alias("s"))
-    return sheets.select("file_id", "used_fallback", F.col("s.sheet_no").alias("sheet_no"),
-                         F.explode("s.blocks").alias("b"))
+    return unnest(_sheets(a, "used_fallback"), "s.blocks", "b",
+                  ["file_id", "used_fallback", F.col("s.sheet_no").alias("sheet_no")])
 
 
 def promote_headers(spark: SparkSession, base_dir: str) -> DataFrame:
     """Unique column names of every header row, by column position."""
     blocks = _blocks(analysed(spark, base_dir))
-    return blocks.select("file_id", "sheet_no", F.col("b.table_no").alias("table_no"),
-                         F.posexplode("b.columns").alias("column_no", "column_name"))
+    return unnest(blocks, "b.columns", "column_name",
+                  ["file_id", "sheet_no", F.col("b.table_no").alias("table_no")], pos="column_no")
 
 
 def name_tables(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -187,20 +196,18 @@ def name_tables(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def whole_sheet_table(spark: SparkSession, base_dir: str) -> DataFrame:
     """Data rows of sheets read as one table because every header block was empty."""
-    sheets = analysed(spark, base_dir).select("file_id", F.explode("sheets").alias("s")) \
-        .where(F.col("s.whole_sheet") & (F.size("s.tables") > 0))
+    sheets = _sheets(analysed(spark, base_dir)).where(F.col("s.whole_sheet") & (F.size("s.tables") > 0))
     t = sheets.select("file_id", F.col("s.sheet_no").alias("sheet_no"), F.col("s.tables")[0].alias("t"))
-    return t.select("file_id", "sheet_no", F.col("t.table_name").alias("table_name"),
-                    F.col("t.header_row").alias("header_row_no"),
-                    F.explode("t.data.row_no").alias("row_no"))
+    return unnest(t, "t.data.row_no", "row_no", ["file_id", "sheet_no", F.col("t.table_name").alias("table_name"),
+                                                  F.col("t.header_row").alias("header_row_no")])
 
 
 def canonical_table_names(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every recovered table title reduced to a known report name."""
     a = analysed(spark, base_dir)
-    blocks = _blocks(a).where(~F.col("used_fallback")).select(
+    blocks = keep_where(_blocks(a), ~F.col("used_fallback")).select(
         "file_id", "sheet_no", F.col("b.table_no").alias("table_no"), F.col("b.table_name").alias("table_name"))
-    sections = a.where(F.col("used_fallback")).select("file_id", F.explode("tables").alias("t")).select(
+    sections = unnest(keep_where(a, F.col("used_fallback")), "tables", "t", ["file_id"]).select(
         "file_id", F.col("t.sheet_no").alias("sheet_no"), F.col("t.table_no").alias("table_no"),
         F.col("t.table_name").alias("table_name"))
     return blocks.unionByName(sections).withColumn(
@@ -209,15 +216,15 @@ def canonical_table_names(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def _cells(tables: DataFrame) -> DataFrame:
     """One row per (table, data row, column) cell of exploded tables ``t``."""
-    rows = tables.select("*", F.explode("t.data").alias("r"))
-    return rows.select("*", F.posexplode(F.arrays_zip(F.col("t.columns").alias("name"),
-                                                      F.col("r.cells").alias("value"))).alias("column_no", "c"))
+    rows = unnest(tables, "t.data", "r", ["*"])
+    return unnest(rows, F.arrays_zip(F.col("t.columns").alias("name"), F.col("r.cells").alias("value")),
+                  "c", ["*"], pos="column_no")
 
 
 def segment_by_title(spark: SparkSession, base_dir: str) -> DataFrame:
     """Cells of title-led comma sections of text files with no grid table."""
-    a = analysed(spark, base_dir).where(F.col("used_fallback"))
-    cells = _cells(a.select("file_id", F.explode("tables").alias("t")))
+    a = keep_where(analysed(spark, base_dir), F.col("used_fallback"))
+    cells = _cells(unnest(a, "tables", "t", ["file_id"]))
     return cells.select("file_id", F.col("t.table_no").alias("table_no"), F.col("t.table_name").alias("table_name"),
                         F.col("r.row_no").alias("line_no"), "column_no", F.col("c.name").alias("column_name"),
                         F.col("c.value").alias("value"))
@@ -226,7 +233,7 @@ def segment_by_title(spark: SparkSession, base_dir: str) -> DataFrame:
 def extract_tables(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every cell of every recovered table of every export file."""
     a = analysed(spark, base_dir)
-    cells = _cells(a.select("file_id", F.explode("tables").alias("t")))
+    cells = _cells(unnest(a, "tables", "t", ["file_id"]))
     return cells.select("file_id", F.col("t.sheet_no").alias("sheet_no"), F.col("t.table_no").alias("table_no"),
                         F.col("t.table_name").alias("table_name"), "column_no",
                         F.col("c.name").alias("column_name"), F.col("r.row_no").alias("row_no"),
@@ -235,7 +242,7 @@ def extract_tables(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def select_main_table(spark: SparkSession, base_dir: str) -> DataFrame:
     """The main table of every file with any non-empty table."""
-    a = analysed(spark, base_dir).where(F.col("main").isNotNull())
+    a = keep_where(analysed(spark, base_dir), F.col("main").isNotNull())
     return a.select("file_id", F.col("main.sheet_no").alias("sheet_no"), F.col("main.table_no").alias("table_no"),
                     F.col("main.table_name").alias("table_name"), F.col("main.n_rows").alias("n_rows"))
 
@@ -252,23 +259,22 @@ def batch_manifest(spark: SparkSession, base_dir: str) -> DataFrame:
     return extract.manifest(analysed(spark, base_dir))
 
 
-def batch_summary_of(manifest: DataFrame, analysed_files: DataFrame) -> DataFrame:
-    """Files succeeded and failed, rows cleaned, typical non-helper column count."""
-    ok = manifest.where(F.col("status") == "ok").select("file_id")
-    widths = analysed_files.join(ok, "file_id", "left_semi").select(
-        F.expr(f"size(filter(main.columns, c -> NOT endswith(c, {lit(config.HELPER_SUFFIX)})))").alias("w"))
-    totals = manifest.agg(F.count_if(F.col("status") == "ok").alias("files_ok"),
-                          F.count_if(F.col("status") != "ok").alias("files_failed"),
-                          F.sum(F.when(F.col("status") == "ok", F.col("n_rows"))).alias("total_rows"))
-    mean = widths.agg(F.bround(F.avg("w"), 0).cast("bigint").alias("mean_columns"))
-    return totals.crossJoin(mean).select(
-        "files_ok", "files_failed", F.coalesce(F.col("total_rows"), F.lit(0)).cast("bigint").alias("total_rows"),
-        "mean_columns")
+def batch_summary_of(analysed_files: DataFrame) -> DataFrame:
+    """Files succeeded and failed, rows cleaned, typical non-helper column count.
+
+    One aggregation over the per-file manifest: no join back to the files.
+    """
+    width = F.expr(f"size(filter(main.columns, c -> NOT endswith(c, {lit(config.HELPER_SUFFIX)})))")
+    ok = F.col("status") == "ok"
+    per_file = extract.manifest(analysed_files, [width.alias("w")])
+    return per_file.agg(
+        F.count_if(ok).alias("files_ok"), F.count_if(~ok).alias("files_failed"),
+        F.coalesce(F.sum(F.when(ok, F.col("n_rows"))), F.lit(0)).cast("bigint").alias("total_rows"),
+        F.bround(F.avg(F.when(ok, F.col("w"))), 0).cast("bigint").alias("mean_columns"))
 
 
 def batch_summary(spark: SparkSession, base_dir: str) -> DataFrame:
-    a = analysed(spark, base_dir)
-    return batch_summary_of(extract.manifest(a), a)
+    return batch_summary_of(analysed(spark, base_dir))
 
 
 def charset_delimiter_census(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -306,10 +312,10 @@ def _number_text(value: str) -> str:
 def _first_rows(spark: SparkSession, base_dir: str, n: int) -> DataFrame:
     """The first ``n`` data rows of every file's main table, with names and helpers."""
     renames = field_renames(spark, base_dir)
-    a = analysed(spark, base_dir).where(F.col("main").isNotNull())
-    rows = a.select("file_id", F.col("main.columns").alias("columns"),
-                    F.expr(extract.renamed_columns("main.columns", renames)).alias("names"),
-                    F.explode(F.slice("main.data", 1, n)).alias("r"))
+    a = keep_where(analysed(spark, base_dir), F.col("main").isNotNull())
+    rows = unnest(a, F.slice("main.data", 1, n), "r",
+                  ["file_id", F.col("main.columns").alias("columns"),
+                   F.expr(extract.renamed_columns("main.columns", renames)).alias("names")])
     return rows.withColumn("fields", F.expr("map_from_arrays(columns, r.cells)"))
 
 
@@ -325,8 +331,8 @@ def preview_rows(spark: SparkSession, base_dir: str, n: int = 5, m: int = 8) ->
     names = f"concat(names, {extract.helper_names('columns')})"
     values = (f"concat(r.cells, transform({extract.helper_names('columns')}, "
               f"{h} -> {_number_text(f'try_element_at(helpers, {h})')}))")
-    shown = rows.select("file_id", F.col("r.row_no").alias("row_no"), F.posexplode(F.slice(F.arrays_zip(
-        F.expr(names).alias("name"), F.expr(values).alias("value")), 1, m)).alias("column_no", "c"))
+    shown = unnest(rows, F.slice(F.arrays_zip(F.expr(names).alias("name"), F.expr(values).alias("value")), 1, m),
+                   "c", ["file_id", F.col("r.row_no").alias("row_no")], pos="column_no")
     return shown.select("file_id", "row_no", "column_no", F.col("c.name").alias("column_name"),
                         F.expr(_shorten("c.value")).alias("value"))
 
@@ -334,8 +340,8 @@ def preview_rows(spark: SparkSession, base_dir: str, n: int = 5, m: int = 8) ->
 def before_after(spark: SparkSession, base_dir: str, n: int = 5) -> DataFrame:
     """Raw and cleaned helper values side by side for the first rows of each main table."""
     rows = _first_rows(spark, base_dir, n)
-    pairs = rows.select("file_id", F.col("r.row_no").alias("row_no"),
-                        F.explode(F.expr(extract.helper_pairs("columns", "fields"))).alias("p"))
+    pairs = unnest(rows, F.expr(extract.helper_pairs("columns", "fields")), "p",
+                   ["file_id", F.col("r.row_no").alias("row_no")])
     return pairs.select("file_id", "row_no", F.col("p.field").alias("field"), F.col("p.raw").alias("raw"),
                         F.col("p.cleaned").alias("cleaned"))
 
@@ -347,9 +353,11 @@ def union_with_source(spark: SparkSession, base_dir: str, columns: list[str] | N
     names are gathered once (a bounded set: names, not rows), ordered by first
     appearance.
     """
-    records = clean_exports(spark, base_dir)
+    a = analysed(spark, base_dir)
+    renames = field_renames(spark, base_dir)
+    records = extract.clean_records(a, renames)
     if columns is None:
-        columns = _distinct_names(records)
+        columns = _distinct_names(a, renames)
     wide = [F.expr(f"try_element_at(fields, {lit(c)})").alias(c) for c in columns if not c.endswith(
         config.HELPER_SUFFIX)]
     helpers = [F.expr(f"try_element_at(helpers, {lit(c)})").alias(c) for c in columns if c.endswith(
@@ -361,10 +369,15 @@ def union_with_source(spark: SparkSession, base_dir: str, columns: list[str] | N
 MAX_UNION_COLUMNS = 10_000
 
 
-def _distinct_names(records: DataFrame) -> list[str]:
-    keys = records.select("file_id", "row_no", F.posexplode(F.concat(F.map_keys("fields"), F.map_keys("helpers")))
-                          .alias("pos", "name"))
-    first = keys.groupBy("name").agg(F.min(F.struct("file_id", "row_no", "pos")).alias("at"))
+def _distinct_names(a: DataFrame, renames: dict[str, str]) -> list[str]:
+    """Column names of all main tables (helpers included), by first appearance.
+
+    Every row of a table has the same names, so one row per file suffices.
+    """
+    names = F.concat(F.expr(extract.renamed_columns("main.columns", renames)),
+                     F.expr(extract.helper_names("main.columns")))
+    keys = unnest(keep_where(a, F.col("main").isNotNull()), names, "name", ["file_id"], pos="pos")
+    first = keys.groupBy("name").agg(F.min(F.struct("file_id", "pos")).alias("at"))
     names = first.orderBy("at").select("name").limit(MAX_UNION_COLUMNS + 1).collect()
     if len(names) > MAX_UNION_COLUMNS:
         raise ValueError(f"more than {MAX_UNION_COLUMNS} distinct columns; pass the column list")

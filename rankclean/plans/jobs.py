@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rankclean import config
+from rankclean.functions.arrays import unnest
 from rankclean.operators import canonical, clean, extract, profile
 from rankclean.plans import exports, ranking
 from rankclean.session import new_run_dir
@@ -20,6 +21,17 @@ from rankclean.sources.files import file_inventory, read_table
 
 # ----------------------------------------------------------- export files
 
+def _written(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` to ``path`` in the run folder and read it back.
+
+    Jobs with several outputs read the analysed files from this table, so
+    table recovery runs once, and a lost executor re-reads the table instead of
+    re-running the recovery.
+    """
+    writers.write_parquet(df, path)
+    return spark.read.parquet(path)
+
+
 def clean_exports_job(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Clean every export into its main table, write Parquet and its quality report.
 
@@ -46,11 +58,11 @@ def batch_clean_exports(spark: SparkSession, base_dir: str, pattern: str = "*.cs
     out = out_dir or new_run_dir(spark, "batch_clean_exports")
     matched = file_inventory(exports.export_files(spark, base_dir), pattern).select("file_id")
     files = exports.export_files(spark, base_dir).join(matched, "file_id", "left_semi")
-    analysed = extract.analyse_exports(files)
+    analysed = _written(spark, extract.analyse_exports(files), f"{out}/analysed")
     manifest = extract.manifest(analysed)
     records = extract.clean_records(analysed, exports.field_renames(spark, base_dir))
     writers.write_per_source(records, f"{out}/files", "path", "parquet")
-    writers.write_parquet(exports.batch_summary_of(manifest, analysed), f"{out}/summary")
+    writers.write_parquet(exports.batch_summary_of(analysed), f"{out}/summary")
     writers.write_parquet(manifest, f"{out}/manifest")
     return spark.read.parquet(f"{out}/manifest")
 
@@ -63,7 +75,7 @@ def web_export_bundle(spark: SparkSession, base_dir: str, out_dir: str | None =
     the batch totals are written beside the bundle.
     """
     out = out_dir or new_run_dir(spark, "web_export_bundle")
-    analysed = exports.analysed(spark, base_dir)
+    analysed = _written(spark, exports.analysed(spark, base_dir), f"{out}/analysed")
     renames = exports.field_renames(spark, base_dir)
     ok = analysed.where(F.col("main").isNotNull() & ~F.col("legacy") & F.col("readable"))
     named = ok.select(
@@ -73,11 +85,11 @@ def web_export_bundle(spark: SparkSession, base_dir: str, out_dir: str | None =
         writers.output_name("path", "csv").alias("entry"))
     header = named.select("file_id", "source_dir", "entry", F.lit(-1).cast("bigint").alias("line_no"),
                           F.expr(writers.header_line("names")).alias("line"))
-    body = named.select("file_id", "source_dir", "entry", F.explode("main.data").alias("r")).select(
+    body = unnest(named, "main.data", "r", ["file_id", "source_dir", "entry"]).select(
         "file_id", "source_dir", "entry", F.col("r.row_no").alias("line_no"),
         F.expr(writers.csv_line("r.cells")).alias("line"))
     writers.write_file_csvs(header.unionByName(body), f"{out}/bundle", compression="gzip")
-    writers.write_parquet(exports.batch_summary_of(extract.manifest(analysed), analysed), f"{out}/summary")
+    writers.write_parquet(exports.batch_summary_of(analysed), f"{out}/summary")
     entries = named.select("file_id", F.col("entry").alias("entry_name"),
                            F.col("main.n_rows").alias("n_rows"), F.size("names").cast("int").alias("n_columns"))
     writers.write_parquet(entries, f"{out}/entries")

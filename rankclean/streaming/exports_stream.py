@@ -12,7 +12,9 @@ whenever they land; nothing is dropped by a watermark.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rankclean.operators import extract
@@ -37,11 +39,16 @@ def run_clean_stream(spark: SparkSession, landing: str, schema: StructType, rena
     and ``<out>/manifest/batch=<id>`` per micro-batch.
     """
     def process(batch: DataFrame, batch_id: int) -> None:
-        analysed = extract.analyse_exports(batch)
-        if with_records:
-            extract.clean_records(analysed, renames).write.mode("overwrite") \
-                .parquet(f"{out_dir}/{RECORDS}/batch={batch_id}")
-        extract.manifest(analysed).write.mode("overwrite").parquet(f"{out_dir}/{MANIFEST}/batch={batch_id}")
+        # Both outputs read the micro-batch's analysis, so it is kept for the
+        # batch (memory, spilling to disk) and recovered once per file.
+        analysed = extract.analyse_exports(batch).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            if with_records:
+                extract.clean_records(analysed, renames).write.mode("overwrite") \
+                    .parquet(f"{out_dir}/{RECORDS}/batch={batch_id}")
+            extract.manifest(analysed).write.mode("overwrite").parquet(f"{out_dir}/{MANIFEST}/batch={batch_id}")
+        finally:
+            analysed.unpersist()
 
     query = (_stream(spark, landing, schema, files_per_batch).writeStream
              .foreachBatch(process)
@@ -80,12 +87,15 @@ def incremental_clean(spark: SparkSession, files: DataFrame, renames: dict[str,
     if _exists(spark, seen):
         done = spark.read.parquet(seen).select(*signature)
         todo = files.join(done, signature, "left_anti")
-    analysed = extract.analyse_exports(todo)
-    records = extract.clean_records(analysed, renames)
-    records.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
-        .partitionBy("file_id").parquet(table)
-    entries = extract.manifest(analysed).join(todo.select("file_id", "length", "modified"), "file_id")
-    entries.write.mode("append").parquet(seen)
+    analysed = extract.analyse_exports(todo).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        records = extract.clean_records(analysed, renames)
+        records.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
+            .partitionBy("file_id").parquet(table)
+        entries = extract.manifest(analysed, [F.col("length"), F.col("modified")])
+        entries.write.mode("append").parquet(seen)
+    finally:
+        analysed.unpersist()
     present = files.select("file_id", "path")
     if not _exists(spark, table):
         return records.limit(0)
