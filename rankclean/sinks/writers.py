@@ -16,6 +16,8 @@ from rankclean.functions.text import lit
 from rankclean.sources.files import base_name, stem
 
 BOM = "\ufeff"
+# Read-side null marker: an unquoted empty field reads as this and then as null.
+NULL_MARK = "\u0000"
 
 CSV_OPTIONS = {
     "header": "true",
@@ -44,9 +46,14 @@ def write_csv(df: DataFrame, path: str, force: bool = False, compression: str |
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read CSV written by :func:`write_csv` back with its original types."""
+    """Read CSV written by :func:`write_csv` back with its original types.
+
+    An unquoted empty field is null and a quoted one (``""``) is ``''``: the
+    null marker is a control character that the writer never emits on its own,
+    so the two stay apart.
+    """
     return spark.read.schema(schema).options(
-        header="true", quote='"', escape='"', multiLine="true", nullValue="", emptyValue="",
+        header="true", quote='"', escape='"', multiLine="true", nullValue=NULL_MARK, emptyValue="",
         ignoreLeadingWhiteSpace="false", ignoreTrailingWhiteSpace="false").csv(path)
 
 
