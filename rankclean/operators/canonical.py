@@ -203,16 +203,20 @@ class CurrentTable:
             return None
         return self.spark.read.parquet(self._dir(versions[-1]) + "/state")
 
-    def batches(self) -> set[str]:
+    def batches(self) -> DataFrame:
+        """Ids of every merged batch, read from the latest version (empty before the first)."""
         versions = self._versions()
         if not versions:
-            return set()
-        rows = self.spark.read.parquet(self._dir(versions[-1]) + "/batches").collect()
-        return {r.batch_id for r in rows}
+            return self.spark.createDataFrame([], "batch_id string")
+        return self.spark.read.parquet(self._dir(versions[-1]) + "/batches")
+
+    def merged(self, batch_id: str) -> bool:
+        """Whether ``batch_id`` is already merged: one keyed lookup, nothing collected."""
+        return not self.batches().where(F.col("batch_id") == F.lit(batch_id)).isEmpty()
 
     def merge(self, updates: DataFrame, batch_id: str) -> DataFrame:
         """Merge one batch of valid typed rows; a batch already merged is skipped."""
-        if batch_id in self.batches():
+        if self.merged(batch_id):
             return current_view(self.state())
         partial = latest_state(updates)
         previous = self.state()
@@ -220,8 +224,7 @@ class CurrentTable:
         version = (self._versions() or [0])[-1] + 1
         target = self._dir(version)
         merged.write.mode("overwrite").parquet(target + "/state")
-        done = sorted(self.batches() | {batch_id})
-        self.spark.createDataFrame([(b,) for b in done], "batch_id string") \
+        self.batches().unionByName(self.spark.createDataFrame([(batch_id,)], "batch_id string")) \
             .write.mode("overwrite").parquet(target + "/batches")
         self.spark.createDataFrame([(batch_id,)], "batch_id string").write.mode("overwrite") \
             .text(os.path.join(target, self.MARKER))
