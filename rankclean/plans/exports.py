@@ -215,29 +215,33 @@ def canonical_table_names(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _cells(tables: DataFrame) -> DataFrame:
-    """One row per (table, data row, column) cell of exploded tables ``t``."""
-    rows = unnest(tables, "t.data", "r", ["*"])
-    return unnest(rows, F.arrays_zip(F.col("t.columns").alias("name"), F.col("r.cells").alias("value")),
-                  "c", ["*"], pos="column_no")
+    """One row per (table, data row, column) cell of exploded tables ``t``.
+
+    Each data row carries only its table's key fields and column names, never
+    the table's other rows, so memory and bytes stay linear in the cells.
+    """
+    rows = unnest(tables, "t.data", "r", [
+        "file_id", F.col("t.sheet_no").alias("sheet_no"), F.col("t.table_no").alias("table_no"),
+        F.col("t.table_name").alias("table_name"), F.col("t.columns").alias("columns")])
+    return unnest(rows, F.arrays_zip(F.col("columns").alias("name"), F.col("r.cells").alias("value")),
+                  "c", ["file_id", "sheet_no", "table_no", "table_name", F.col("r.row_no").alias("row_no")],
+                  pos="column_no")
 
 
 def segment_by_title(spark: SparkSession, base_dir: str) -> DataFrame:
     """Cells of title-led comma sections of text files with no grid table."""
     a = keep_where(analysed(spark, base_dir), F.col("used_fallback"))
     cells = _cells(unnest(a, "tables", "t", ["file_id"]))
-    return cells.select("file_id", F.col("t.table_no").alias("table_no"), F.col("t.table_name").alias("table_name"),
-                        F.col("r.row_no").alias("line_no"), "column_no", F.col("c.name").alias("column_name"),
-                        F.col("c.value").alias("value"))
+    return cells.select("file_id", "table_no", "table_name", F.col("row_no").alias("line_no"), "column_no",
+                        F.col("c.name").alias("column_name"), F.col("c.value").alias("value"))
 
 
 def extract_tables(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every cell of every recovered table of every export file."""
     a = analysed(spark, base_dir)
     cells = _cells(unnest(a, "tables", "t", ["file_id"]))
-    return cells.select("file_id", F.col("t.sheet_no").alias("sheet_no"), F.col("t.table_no").alias("table_no"),
-                        F.col("t.table_name").alias("table_name"), "column_no",
-                        F.col("c.name").alias("column_name"), F.col("r.row_no").alias("row_no"),
-                        F.col("c.value").alias("value"))
+    return cells.select("file_id", "sheet_no", "table_no", "table_name", "column_no",
+                        F.col("c.name").alias("column_name"), "row_no", F.col("c.value").alias("value"))
 
 
 def select_main_table(spark: SparkSession, base_dir: str) -> DataFrame:
