@@ -65,6 +65,30 @@ def quality_by_file(df: DataFrame, source: str, key: str | None = None) -> DataF
         source, "column_name", "n_rows", "null_count")
 
 
+def helper_coverage(df: DataFrame, source: str, helpers: dict[str, str]) -> DataFrame:
+    """Per source file and field: non-blank raw values and how many of them parsed.
+
+    ``helpers`` maps each raw column to its parsed helper column. A value made
+    only of white space (including U+3000) is blank. One grouped pass with
+    map-side partial counts, then an unpivot of the small per-file result, so a
+    file holding a third of all rows ships one partial row per task.
+    """
+    fields = list(helpers)
+    counts = []
+    for i, raw in enumerate(fields):
+        present = F.col(f"`{raw}`").isNotNull() & (
+            F.regexp_replace(F.col(f"`{raw}`"), r"[\s\p{Z}]+", "") != "")
+        counts.append(F.count_if(present).alias(f"_p{i}"))
+        counts.append(F.count_if(present & F.col(f"`{helpers[raw]}`").isNotNull()).alias(f"_k{i}"))
+    grouped = df.groupBy(source).agg(F.count(F.lit(1)).alias("n_rows"), *counts)
+    entries = [F.struct(F.lit(raw).alias("field"), F.col(f"_p{i}").alias("n_present"),
+                        F.col(f"_k{i}").alias("n_parsed"))
+               for i, raw in enumerate(fields)]
+    return grouped.select(F.col(source), "n_rows", F.inline(F.array(*entries))).select(
+        source, "field", "n_rows", "n_present", "n_parsed",
+        F.try_divide(F.col("n_parsed").cast("double"), F.col("n_present")).alias("parsed_share"))
+
+
 def map_quality_report(records: DataFrame, *map_columns: str) -> DataFrame:
     """Quality report of records whose columns live in maps (dynamic schemas).
 

@@ -188,6 +188,17 @@ def quality_by_file_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     return profile.quality_by_file(strict_table(df), config.SOURCE_COLUMN, key=KEY)
 
 
+def helper_coverage_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Share of non-blank values per export and helper field that the strict rules parse.
+
+    A low share points at an export layout or value format the number rules do
+    not cover yet.
+    """
+    df = ranking_rows(spark, base_dir).select(config.SOURCE_COLUMN, *SOURCE_FIELDS)
+    helpers = {name[: -len(config.HELPER_SUFFIX)]: name for name in clean.strict_helpers(df, config.RANKING_HEADERS)}
+    return profile.helper_coverage(strict_table(df), config.SOURCE_COLUMN, helpers)
+
+
 def weekly_sales_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
     """Approximate median and p90 of weekly-sales lower bounds per category."""
     cleaned = clean_strict_rows(spark, base_dir)
