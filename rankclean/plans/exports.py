@@ -8,7 +8,7 @@ each job below is a projection or ``explode`` of that result. Jobs take
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rankclean import config
@@ -417,3 +417,42 @@ def quality_score(spark: SparkSession, base_dir: str) -> DataFrame:
         100 * (F.coalesce("completeness", F.lit(0.0)) + F.coalesce("parse_rate", F.lit(1.0))) / 2, 2)) \
         .otherwise(F.lit(0.0))
     return scored.withColumn("score", score)
+
+
+# Export base names are `<report>_<yyyymmdd>_<sequence>.<ext>`, sometimes with a leading underscore.
+REPORT_NAME_PATTERN = r"^_?(.+?)_\d{8}_\d+\.[^.]+$"
+
+
+def report_name(path: str) -> F.Column:
+    """Report a file belongs to: its base name without date, sequence and suffix."""
+    base = F.regexp_extract(F.col(path), r"([^/]*)$", 1)
+    named = F.regexp_extract(base, REPORT_NAME_PATTERN, 1)
+    return F.when(named != "", named).otherwise(F.regexp_replace(base, r"^_?(.*?)(\.[^.]*)?$", "$1"))
+
+
+def table_layout_drift(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every distinct header layout per report and table name, with the file that introduced it.
+
+    A layout is the ordered list of promoted column names of a recovered table.
+    Layouts are numbered by first arrival within ``(report_name, table_name)``,
+    so any layout after the first marks a dashboard change that field renames
+    may not cover yet. One grouped pass with partial aggregation keyed by the
+    layout; only the few distinct layouts of a report meet in the numbering
+    window, however many files carry them.
+    """
+    a = analysed(spark, base_dir)
+    headers = F.transform("tables", lambda t: F.struct(t["table_name"].alias("table_name"), t["columns"].alias("columns")))
+    tables = a.select("file_id", "path", "modified", F.explode(headers).alias("t")).where(F.size("t.columns") > 0)
+    keyed = tables.select(report_name("path").alias("report_name"),
+                          F.coalesce(F.col("t.table_name"), F.lit("")).alias("table_name"),
+                          F.col("t.columns").alias("columns"), "file_id", "path", "modified")
+    layouts = keyed.groupBy("report_name", "table_name", "columns").agg(
+        F.count(F.lit(1)).alias("n_tables"),
+        F.min("modified").alias("first_seen"),
+        F.max("modified").alias("last_seen"),
+        F.min_by("path", F.struct("modified", "path")).alias("first_path"))
+    order = Window.partitionBy("report_name", "table_name").orderBy("first_seen", "first_path", "columns")
+    return layouts.select(
+        "report_name", "table_name", "columns", F.size("columns").cast("int").alias("n_columns"),
+        "n_tables", "first_seen", "last_seen", "first_path",
+        F.row_number().over(order).cast("int").alias("layout_no"))
