@@ -1,12 +1,14 @@
 """Session helpers: building a session for the command line, and shared folders.
 
 Jobs that cut lineage or write intermediate tables use the shared folder the
-cluster names in ``spark.checkpoint.dir``; the library never picks a
-machine-local folder on its own.
+cluster names in ``spark.checkpoint.dir``. Only a session that runs on a single
+machine gets a folder of that machine when none is named.
 """
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -37,6 +39,9 @@ def shared_dir(spark: SparkSession) -> str:
     directory = spark.sparkContext.getCheckpointDir()
     if not directory:
         directory = spark.conf.get("spark.checkpoint.dir", None)
+    if not directory and re.match(r"local($|\[)", spark.sparkContext.master):
+        directory = tempfile.mkdtemp(prefix="rankclean-shared-")
+        spark.sparkContext.setCheckpointDir(directory)
     if not directory:
         raise RuntimeError(
             "spark.checkpoint.dir is not set: jobs that write outputs or cut lineage "
