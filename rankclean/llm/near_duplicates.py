@@ -25,6 +25,10 @@ from rankclean.llm.text_hashing import code_points, lower_ascii, mix, shingle_co
 HALVES = 12
 HASHES = 3
 FACTORS = np.random.default_rng(7).integers(1, 1 << 63, 2 * HALVES * HASHES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+#: Documents that share a table key and at least so much of their sets are one family.
+FAMILY_PERCENT = 25
+#: Members of a family on either side of one comparison task, about.
+BLOCK = 500
 SETS = "doc_id long, n_shingles long, set_key string, left array<long>, right array<long>"
 
 
@@ -65,21 +69,60 @@ def shingle_sets(docs: DataFrame, words: int) -> DataFrame:
     return docs.select("doc_id", "text").mapInPandas(measure, SETS)
 
 
-def confirmed(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """The pairs (a, b) of documents whose full shingle sets are similar enough."""
+def compared(pairs: DataFrame, texts: DataFrame, words: int) -> DataFrame:
+    """The pairs (a, b) of documents, with the sizes ``shared`` and ``total`` of the cut and union of their full sets."""
 
-    @F.pandas_udf("boolean")
-    def similar(left: pd.Series, right: pd.Series) -> pd.Series:
+    @F.pandas_udf("shared long, total long")
+    def overlap(left: pd.Series, right: pd.Series) -> pd.DataFrame:
         out = []
         for x, y in zip(left, right):
             x, y = shingle_set(x, words), shingle_set(y, words)
-            shared = len(x) + len(y) - len(np.union1d(x, y))
-            out.append(100 * shared >= percent * (len(x) + len(y) - shared))
-        return pd.Series(out, dtype=bool)
+            total = len(np.union1d(x, y))
+            out.append((len(x) + len(y) - total, total))
+        return pd.DataFrame(out, columns=["shared", "total"])
 
-    return (pairs.join(docs.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a")
-            .join(docs.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b")
-            .where(similar("text_a", "text_b")).select("a", "b"))
+    return (pairs.join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a")
+            .join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b")
+            .select("a", "b", overlap("text_a", "text_b").alias("sizes")).select("a", "b", "sizes.*"))
+
+
+def links_of_strays(members: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
+    """The links (a, b) that tie a family's strays to its other members.
+
+    ``members`` has rep, family and component. Those outside their family's
+    largest component are strays. They meet all members in blocks of bounded
+    size, and only links come out.
+    """
+    sizes = members.groupBy("family", "component").count()
+    families = sizes.groupBy("family").agg(
+        F.max_by("component", F.struct("count", "component")).alias("largest"), F.sum("count").alias("all"),
+        F.max("count").alias("most")).where("most < all")
+    at = members.join(families, "family").join(texts.withColumnRenamed("doc_id", "rep"), "rep").withColumns({
+        "rows": F.ceil((F.col("all") - F.col("most")) / BLOCK), "columns": F.ceil(F.col("all") / BLOCK)})
+    deal = lambda blocks: F.pmod(F.xxhash64("rep"), F.col(blocks))
+    every = lambda blocks: F.explode(F.sequence(F.lit(0).cast("long"), F.col(blocks) - 1))
+    kept = ["family", "rep", "component", "text"]
+    strays = at.where("component <> largest").withColumn("i", deal("rows")).select(*kept, "i", every("columns").alias("j"))
+    others = at.withColumn("j", deal("columns")).select(*kept, "j", every("rows").alias("i"))
+
+    def compare(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
+        out = []
+        if len(left) and len(right):
+            own, sets = ([shingle_set(text, words) for text in side["text"]] for side in (left, right))
+            sizes = np.array([len(x) for x in sets])
+            starts = np.concatenate([[0], np.cumsum(sizes)[:-1]])
+            codes, places = np.unique(np.concatenate(sets), return_inverse=True)
+            ids, components = right["rep"].to_numpy(), right["component"].to_numpy()
+            for doc_id, component, codes_here in zip(left["rep"], left["component"], own):
+                held = np.isin(codes, codes_here, assume_unique=True)
+                shared = np.add.reduceat(held[places], starts, dtype=np.int64)
+                close = 100 * shared >= percent * (len(codes_here) + sizes - shared)
+                out += [(doc_id, other) for other in ids[close & (components != component)]]
+        return pd.DataFrame(out, columns=["a", "b"], dtype="int64")
+
+    by = ["family", "i", "j"]
+    strays = strays.toDF(*strays.columns)   # columns of their own, as both sides come from one table
+    return strays.groupBy(by).cogroup(others.groupBy(by)).applyInPandas(compare, "a long, b long")
 
 
 def near_duplicate_groups(docs: DataFrame, workspace: Workspace, words: int = 5, percent: int = 80) -> DataFrame:
@@ -100,26 +143,22 @@ def near_duplicate_groups(docs: DataFrame, workspace: Workspace, words: int = 5,
     keys = (same.select("rep", F.posexplode("halves.left").alias("i", "x"), "halves.right")
             .select("rep", "i", "x", F.posexplode("right").alias("j", "y"))
             .select("rep", F.xxhash64("i", "j", "x", "y").alias("key")))
-    shared = keys.groupBy("key").agg(F.min("rep").alias("centre"), F.max("rep").alias("last")).where("centre < last")
-    members = workspace.store(keys.join(shared.select("key", "centre"), "key"), "members")
+    shared = keys.groupBy("key").agg(F.min("rep").alias("a"), F.max("rep").alias("last")).where("a < last")
+    # In each table's bucket, every member meets the smallest one.
+    spokes = workspace.store(keys.join(shared.select("key", "a"), "key").where("rep > a")
+                             .select("a", F.col("rep").alias("b")).distinct(), "spokes")
     texts = workspace.store(docs.select("doc_id", "text").join(
-        members.select(F.col("rep").alias("doc_id")).distinct(), "doc_id", "left_semi").dropDuplicates(["doc_id"]), "texts")
-
-    # First every member of a table's bucket against the bucket's smallest member.
-    tried = workspace.store(members.where("rep > centre").select(F.col("centre").alias("a"), F.col("rep").alias("b")).distinct(), "tried")
-    links = workspace.store(confirmed(tried, texts, words, percent), "links")
-    groups = connected_components(links, workspace, "first")
-    # Then, in buckets that hold several groups still, every pair of different groups not tried yet.
-    grouped = members.join(groups.withColumnRenamed("id", "rep"), "rep", "left").select(
-        "key", "rep", F.coalesce("component", "rep").alias("component"))
-    mixed = grouped.groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y"), F.count("*").alias("n")).where("x < y and n > 2")
-    open_members = workspace.store(grouped.join(mixed.select("key"), "key"), "open_members")
-    left = open_members.select("key", F.col("rep").alias("a"), F.col("component").alias("group_a"))
-    right = open_members.select("key", F.col("rep").alias("b"), F.col("component").alias("group_b"))
-    rest = (left.join(right, "key").where("a < b and group_a <> group_b").select("a", "b").distinct()
-            .join(tried, ["a", "b"], "left_anti"))
-    more = workspace.store(confirmed(rest, texts, words, percent), "more_links")
-    groups = connected_components(links.union(more), workspace, "all")
+        spokes.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "doc_id", "left_semi")
+        .dropDuplicates(["doc_id"]), "texts")
+    tried = workspace.store(compared(spokes, texts, words), "tried")
+    close = tried.where(f"100 * shared >= {percent} * total").select("a", "b")
+    groups = connected_components(close, workspace, "first")
+    # Members that a bucket brought together but no link did may have links to each other all the same.
+    families = connected_components(tried.where(f"100 * shared >= {FAMILY_PERCENT} * total"), workspace, "families")
+    members = families.join(groups.withColumnRenamed("component", "group"), "id", "left").select(
+        F.col("id").alias("rep"), F.col("component").alias("family"), F.coalesce("group", "id").alias("component"))
+    more = workspace.store(links_of_strays(members, texts, words, percent), "more")
+    groups = connected_components(close.union(more), workspace, "all")
     classes = same.join(groups.withColumnRenamed("id", "rep"), "rep", "left").select(
         "set_key", F.coalesce("component", "rep").alias("component"))
     return sets.join(classes, "set_key", "left").select(
