@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rankclean.llm import licenses, near_duplicates, packing, quality, sharding
+from rankclean.llm import licenses, line_dedup, mixing, near_duplicates, packing, quality, sharding
 from rankclean.llm.storage import Workspace
 
 
@@ -15,6 +15,28 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+#: Shares of the tokens that documents of each kind are to have.
+MIXTURE = {"clean": 0.97, "poor": 0.03, "toxic": 0.0}
+
+
+def labelled_kinds(labels: DataFrame) -> DataFrame:
+    """The kind of each labelled document: toxic, poor or clean."""
+    kind = F.when(F.col("toxic") == 1, "toxic").when(F.col("quality") == 0, "poor").when(F.col("quality") == 1, "clean")
+    return labels.select("doc_id", kind.alias("domain")).where("domain is not null")
+
+
+def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the lines that repeat an earlier one."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    return line_dedup.drop_repeated_lines(docs, Workspace(spark, "line_dedup"))
+
+
+def mixture_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """How often to use every document so that its kinds get their shares of the tokens."""
+    return mixing.mix_to_targets(_table(spark, folder, "documents"), labelled_kinds(_table(spark, folder, "labels")),
+                                 MIXTURE, Workspace(spark, "mixing"))
+
+
 def license_findings(spark: SparkSession, folder: str) -> DataFrame:
     """The licences that every document names, and where."""
     return licenses.scan_licenses(_table(spark, folder, "documents"))
@@ -41,7 +63,7 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
 
 def default_tokenizer() -> str:
     """The byte-level tokenizer file in the folder that TOKENIZER_DIR names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
 
 
 def held_out(doc_id: str = "doc_id") -> Column:

@@ -8,11 +8,13 @@ partitions is packed once more, longest pieces first.
 
 from __future__ import annotations
 
+import base64
 from bisect import bisect_left, insort
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -30,21 +32,28 @@ PIECES = ("doc_id long, start long, length long, ids binary, doc_tokens long, "
           "sequence_id long, offset long, open boolean")
 
 
+#: How the tokenizer parts a text before it looks up tokens.
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+SPECIAL = "<|endoftext|>"
+
+
 class WordIds(dict):
     """Ids of words, each with the blank before it, as little-endian unsigned 32-bit bytes.
 
     The tokenizer never joins what a single blank separates, so a text's ids
     are those of its words. Texts with blanks in a row are encoded whole.
+    ``ranks_file`` lists the tokens of a byte-level vocabulary in base64, each with its id.
     """
 
-    def __init__(self, tokenizer_file: str):
-        from tokenizers import Tokenizer
-
+    def __init__(self, ranks_file: str):
         super().__init__()
-        self.tokenizer = Tokenizer.from_file(tokenizer_file)
+        with open(ranks_file, "rb") as lines:
+            ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+        self.tokenizer = tiktoken.Encoding("words", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={SPECIAL: len(ranks)})
 
     def encode(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+        ids = self.tokenizer.encode(text, allowed_special="all") if SPECIAL in text else self.tokenizer.encode_ordinary(text)
+        return np.array(ids, "<u4").tobytes()
 
     def __missing__(self, word: str) -> bytes:
         if len(self) >= REMEMBERED_WORDS:
@@ -102,7 +111,7 @@ def _table(rows: list[tuple]) -> pd.DataFrame:
     return pd.DataFrame(rows, columns=[field.split()[0] for field in PIECES.split(", ")])
 
 
-def pack_documents(docs: DataFrame, tokenizer_file: str, workspace: Workspace,
+def pack_documents(docs: DataFrame, ranks_file: str, workspace: Workspace,
                    window: int = WINDOW, open_windows: int = OPEN_WINDOWS) -> DataFrame:
     """Pack every document of ``docs`` (doc_id, text) into sequences of at most ``window`` tokens.
 
@@ -117,7 +126,7 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, workspace: Workspace,
     """
 
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        words, windows = WordIds(tokenizer_file), OpenWindows(window, open_windows, _first_id(0))
+        words, windows = WordIds(ranks_file), OpenWindows(window, open_windows, _first_id(0))
         for batch in batches:
             rows: list[tuple] = []
             for doc_id, text in zip(batch["doc_id"].tolist(), batch["text"].tolist()):
