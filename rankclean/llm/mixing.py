@@ -1,6 +1,6 @@
 """Mixing documents to target token shares by soft domain membership, in DataFrame operations only.
 
-A naive Bayes classifier learned from a labelled table gives every document a
+A logistic classifier learned from a labelled table gives every document a
 chance of belonging to each domain. Projected-gradient least squares then fits
 a rate for each document, so that the expected tokens of every domain meet
 their targets. Rates depend on the chances only, which are kept in whole
@@ -9,65 +9,53 @@ percents, so each step sums over a table of bounded size.
 
 from __future__ import annotations
 
-import math
-
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import HashingTF
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rankclean.llm.storage import Workspace
 
-WORD_BUCKETS = 8192
+WORD_BUCKETS = 1 << 16
+PENALTY = 0.0005
+ITERATIONS = 60
 #: Labelled documents to learn from, about so many, drawn by a hash of their id.
 TRAINING_DOCUMENTS = 20_000
-#: Occurrences added to both sides when a bucket's count is held against its expected one.
-PULL = 10
 STEPS = 24
 STEP_SIZE = 0.7
 
 
-def _buckets(text: str) -> Column:
-    """The hash buckets of a text's words and of the marks behind them."""
-    parts = F.split(F.lower(F.coalesce(text, F.lit(""))), r"\s+|(?<=\w)(?=[^\w\s])")
-    return F.transform(parts, lambda part: F.pmod(F.xxhash64(part), F.lit(WORD_BUCKETS)).cast("int"))
-
-
-def _summed(weights: str, start: float) -> Column:
-    """``start`` and the weights of a document's buckets; ``weights`` lists one number for each bucket."""
-    table = F.split(F.lit(weights), ",").cast("array<double>")
-    return F.aggregate("buckets", F.lit(float(start)), lambda total, bucket: total + F.get(table, bucket))
+def _parts(text: str) -> Column:
+    """A text's lower-case words and the marks behind them."""
+    return F.split(F.lower(F.coalesce(text, F.lit(""))), r"\s+|(?<=\w)(?=[^\w\s])")
 
 
 def domain_chances(docs: DataFrame, labelled: DataFrame, domains: list[str], rows: int = TRAINING_DOCUMENTS) -> DataFrame:
     """doc_id, tokens (words and marks) and, for each domain, the chance in whole percents that a document is of it.
 
-    ``labelled`` has doc_id and domain. A domain without labelled documents
-    gets no chance unless none has any; then all chances are equal.
+    ``labelled`` has doc_id and domain. Only domains with labelled documents
+    get a chance; without any labels the first domain gets all of it.
     """
-    known = labelled.where(F.col("domain").isin(domains)).select("doc_id", "domain")
+    known = labelled.where(F.col("domain").isin(domains)).select(
+        "doc_id", (F.array_position(F.array(*map(F.lit, domains)), F.col("domain")) - 1).alias("label"))
     share = min(1.0, rows / max(1, known.count()))
     drawn = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < int(share * (1 << 30)))
-    sample = docs.select("doc_id", "text").join(drawn, "doc_id")
-    prior = {d: n for d, n in sample.groupBy("domain").count().collect()}
-    counts = {d: [0] * WORD_BUCKETS for d in domains}
-    for d, bucket, n in (sample.select("domain", F.explode(_buckets("text")).alias("bucket"))
-                         .groupBy("domain", "bucket").count().collect()):
-        counts[d][bucket] += n
-    seen = [d for d in domains if d in prior] or domains
-    # Each domain's count is held against what its number of words would give; PULL damps chance.
-    words = {d: sum(of) for d, of in counts.items()}
-    overall = [sum(of) / max(1, sum(words.values())) for of in zip(*counts.values())]
-    weights = {d: ",".join(f"{math.log((n + PULL) / (words[d] * share_ + PULL)):.4f}"
-                           for n, share_ in zip(counts[d], overall)) for d in seen}
-
-    scored = docs.select("doc_id", _buckets("text").alias("all")).select(
-        "doc_id", F.size("all").cast("long").alias("tokens"), F.array_distinct("all").alias("buckets"))
-    odds = {f"_{d}": _summed(weights[d], math.log(prior.get(d, 0) + 1)) for d in seen}
-    scored = scored.withColumns(odds)
-    top = F.greatest(*odds, F.lit(-1e300))
-    total = sum((F.exp(F.col(f"_{d}") - top) for d in seen), F.lit(0.0))
-    return scored.select("doc_id", "tokens", *(
-        (F.round(100 * F.exp(F.col(f"_{d}") - top) / total) if d in seen else F.lit(0)).cast("int").alias(f"percent_{d}")
-        for d in domains))
+    words = HashingTF(inputCol="parts", outputCol="features", numFeatures=WORD_BUCKETS, binary=True)
+    sample = words.transform(docs.join(drawn, "doc_id").select("label", _parts("text").alias("parts"))).drop("parts")
+    labels = sorted(row[0] for row in sample.select("label").distinct().collect())
+    all_docs = docs.select("doc_id", _parts("text").alias("parts")).withColumn("tokens", F.size("parts").cast("long"))
+    if len(labels) < 2:
+        sure = labels[0] if labels else 0
+        return all_docs.select("doc_id", "tokens", *(
+            F.lit(100 if k == sure else 0).alias(f"percent_{d}") for k, d in enumerate(domains)))
+    # The absolute penalty leaves weights to the few words that mark a domain, not to those of one much-copied text.
+    model = LogisticRegression(family="multinomial", regParam=PENALTY, elasticNetParam=1.0, standardization=False,
+                               maxIter=ITERATIONS).fit(sample)
+    chances = vector_to_array("probability")
+    return model.transform(words.transform(all_docs)).select("doc_id", "tokens", *(
+        F.round(100 * F.coalesce(F.get(chances, F.lit(k)), F.lit(0.0))).cast("int").alias(f"percent_{d}")
+        for k, d in enumerate(domains)))
 
 
 def _rate(domains: list[str], steps: list[list[float]], highest: float) -> Column:

@@ -25,8 +25,6 @@ WINDOW = 1024
 OPEN_WINDOWS = 64
 #: Tokens of leftover pieces that one task packs.
 LEFTOVER_TOKENS = 4_000_000
-#: Words whose ids a worker remembers; past it, it starts afresh.
-REMEMBERED_WORDS = 400_000
 END_OF_DOCUMENT = np.array([0], "<u4").tobytes()
 PIECES = ("doc_id long, start long, length long, ids binary, doc_tokens long, "
           "sequence_id long, offset long, open boolean")
@@ -37,35 +35,19 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 SPECIAL = "<|endoftext|>"
 
 
-class WordIds(dict):
-    """Ids of words, each with the blank before it, as little-endian unsigned 32-bit bytes.
+class TokenIds:
+    """Token ids of whole texts as little-endian unsigned 32-bit bytes.
 
-    The tokenizer never joins what a single blank separates, so a text's ids
-    are those of its words. Texts with blanks in a row are encoded whole.
     ``ranks_file`` lists the tokens of a byte-level vocabulary in base64, each with its id.
     """
 
     def __init__(self, ranks_file: str):
-        super().__init__()
         with open(ranks_file, "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-        self.tokenizer = tiktoken.Encoding("words", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={SPECIAL: len(ranks)})
-
-    def encode(self, text: str) -> bytes:
-        ids = self.tokenizer.encode(text, allowed_special="all") if SPECIAL in text else self.tokenizer.encode_ordinary(text)
-        return np.array(ids, "<u4").tobytes()
-
-    def __missing__(self, word: str) -> bytes:
-        if len(self) >= REMEMBERED_WORDS:
-            self.clear()
-        ids = self[word] = self.encode(" " + word)
-        return ids
+        self.tokenizer = tiktoken.Encoding("texts", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={SPECIAL: len(ranks)})
 
     def of_text(self, text: str) -> bytes:
-        if "  " in text:
-            return self.encode(text)
-        first, *words = text.split(" ")
-        return self.encode(first) + b"".join(map(self.__getitem__, words))
+        return self.tokenizer.encode_to_numpy(text, allowed_special="all").astype("<u4", copy=False).tobytes()
 
 
 class OpenWindows:
@@ -126,11 +108,11 @@ def pack_documents(docs: DataFrame, ranks_file: str, workspace: Workspace,
     """
 
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        words, windows = WordIds(ranks_file), OpenWindows(window, open_windows, _first_id(0))
+        tokens, windows = TokenIds(ranks_file), OpenWindows(window, open_windows, _first_id(0))
         for batch in batches:
             rows: list[tuple] = []
             for doc_id, text in zip(batch["doc_id"].tolist(), batch["text"].tolist()):
-                ids = words.of_text(text or "") + END_OF_DOCUMENT
+                ids = tokens.of_text(text or "") + END_OF_DOCUMENT
                 total = len(ids) // 4
                 for start in range(0, total, window):
                     piece = ids[4 * start:4 * (start + window)]
