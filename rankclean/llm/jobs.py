@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rankclean.llm import licenses, line_dedup, mixing, near_duplicates, packing, quality, sharding
+from rankclean.llm import (collision_search, licenses, line_dedup, mixing, near_duplicates, packing, page_text,
+                           pivot_search, quality, sharding)
 from rankclean.llm.storage import Workspace
 
 
@@ -77,3 +78,18 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     model = quality.train_on_labels(docs, labels.where(~held_out()))
     scored = docs.select("doc_id", held_out().alias("held_out"), quality.quality_score(model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= quality.GOOD).cast("int"))
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest vectors found for every twentieth one."""
+    return collision_search.nearest_vectors(_table(spark, folder, "embeddings"))
+
+
+def largest_embedding_products(spark: SparkSession, folder: str) -> DataFrame:
+    """The 5 largest integer inner products of every fiftieth vector."""
+    return pivot_search.largest_products(_table(spark, folder, "embeddings"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page."""
+    return page_text.extract_main_text(_table(spark, folder, "pages"))

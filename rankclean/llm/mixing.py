@@ -27,11 +27,12 @@ STEP_SIZE = 0.7
 
 
 def _parts(text: str) -> Column:
-    """A text's lower-case words and the marks behind them."""
-    return F.split(F.lower(F.coalesce(text, F.lit(""))), r"\s+|(?<=\w)(?=[^\w\s])")
+    """A text's lower-case words, each mark opening a new one."""
+    return F.split(F.lower(F.coalesce(text, F.lit(""))), r"\s+|(?=[^\w\s])")
 
 
-def domain_chances(docs: DataFrame, labelled: DataFrame, domains: list[str], rows: int = TRAINING_DOCUMENTS) -> DataFrame:
+def domain_chances(docs: DataFrame, labelled: DataFrame, domains: list[str], workspace: Workspace,
+                   rows: int = TRAINING_DOCUMENTS) -> DataFrame:
     """doc_id, tokens (words and marks) and, for each domain, the chance in whole percents that a document is of it.
 
     ``labelled`` has doc_id and domain. Only domains with labelled documents
@@ -42,7 +43,8 @@ def domain_chances(docs: DataFrame, labelled: DataFrame, domains: list[str], row
     share = min(1.0, rows / max(1, known.count()))
     drawn = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < int(share * (1 << 30)))
     words = HashingTF(inputCol="parts", outputCol="features", numFeatures=WORD_BUCKETS, binary=True)
-    sample = words.transform(docs.join(drawn, "doc_id").select("label", _parts("text").alias("parts"))).drop("parts")
+    sample = workspace.store(words.transform(
+        docs.join(drawn, "doc_id").select("label", _parts("text").alias("parts"))).drop("parts"), "sample")
     labels = sorted(row[0] for row in sample.select("label").distinct().collect())
     all_docs = docs.select("doc_id", _parts("text").alias("parts")).withColumn("tokens", F.size("parts").cast("long"))
     if len(labels) < 2:
@@ -80,7 +82,7 @@ def mix_to_targets(docs: DataFrame, labelled: DataFrame, targets: dict[str, floa
     document is used: the rate rounded up or down by a hash of its id.
     """
     domains = list(targets)
-    chances = workspace.store(domain_chances(docs, labelled, domains), "chances")
+    chances = workspace.store(domain_chances(docs, labelled, domains, workspace), "chances")
     percents = [f"percent_{d}" for d in domains]
     cells = workspace.store(chances.groupBy(percents).agg(F.sum("tokens").alias("tokens")), "cells").coalesce(1)
 
