@@ -119,11 +119,16 @@ def _helper_specs() -> list[tuple[str, callable]]:
     return specs
 
 
-def helper_map(columns: str, fields: str) -> str:
+def cell_of(columns: str, cells: str, header: str) -> str:
+    """The cell of a row under ``header``, found by its position; null if the table lacks it."""
+    return f"get({cells}, CAST(array_position({columns}, {lit(header)}) AS INT) - 1)"
+
+
+def helper_map(columns: str, cells: str) -> str:
     """``<header>_filter`` -> strict helper value, for the helper fields present."""
     entries = []
     for header, parse in _helper_specs():
-        value = parse(f"try_element_at({fields}, {lit(header)})")
+        value = parse(cell_of(columns, cells, header))
         entries.append(f"CASE WHEN array_contains({columns}, {lit(header)}) THEN named_struct("
                        f"'key', {lit(header + config.HELPER_SUFFIX)}, 'value', {value}) END")
     e = var("e")
@@ -161,14 +166,15 @@ def clean_records(analysed: DataFrame, renames: dict[str, str]) -> DataFrame:
     ``helpers`` maps ``<header>_filter`` to its double for the helper fields the
     table has.
     """
-    rows = unnest(keep_where(analysed, F.col("main").isNotNull()), "main.data", "row", [
-        "file_id", "path", F.col("main.table_name").alias("table_name"),
-        F.col("main.columns").alias("columns"),
-        F.expr(renamed_columns("main.columns", renames)).alias("renamed")])
+    # Names are worked out once for each table, below the explode, so a row carries its own cells and the names only.
+    tables = keep_where(analysed, F.col("main").isNotNull()).select(
+        "file_id", "path", F.col("main.table_name").alias("table_name"), F.col("main.columns").alias("columns"),
+        F.expr(renamed_columns("main.columns", renames)).alias("renamed"), F.col("main.data").alias("data"))
+    rows = unnest(tables, "data", "row", ["file_id", "path", "table_name", "columns", "renamed"])
     return rows.select(
         "file_id", "path", "table_name", F.col("row.row_no").alias("row_no"),
         F.expr("map_from_arrays(renamed, row.cells)").alias("fields"),
-        F.expr(helper_map("columns", "map_from_arrays(columns, row.cells)")).alias("helpers"))
+        F.expr(helper_map("columns", "row.cells")).alias("helpers"))
 
 
 def manifest(analysed: DataFrame, extra: list | tuple = ()) -> DataFrame:

@@ -330,7 +330,7 @@ def preview_rows(spark: SparkSession, base_dir: str, n: int = 5, m: int = 8) ->
     numbers print in shortest decimal form and long texts are shortened.
     """
     rows = _first_rows(spark, base_dir, n).withColumn(
-        "helpers", F.expr(extract.helper_map("columns", "fields")))
+        "helpers", F.expr(extract.helper_map("columns", "r.cells")))
     h = var("h")
     names = f"concat(names, {extract.helper_names('columns')})"
     values = (f"concat(r.cells, transform({extract.helper_names('columns')}, "

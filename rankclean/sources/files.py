@@ -107,8 +107,8 @@ def _decode_legacy_one(content: bytes | None):
             return charset, content.decode(charset), None
         except UnicodeDecodeError:
             continue
-    return (config.LOSSY_CHARSET, content.decode("utf-8", errors="replace"),
-            content.decode("utf-8", errors="ignore"))
+    return (config.LOSSY_CHARSET, content.decode("utf-8", errors="replace").removeprefix("\ufeff"),
+            content.decode("utf-8", errors="ignore").removeprefix("\ufeff"))
 
 
 @F.pandas_udf(_LEGACY_SCHEMA)
@@ -139,7 +139,7 @@ def with_decoded(files: DataFrame, content: Column | None = None) -> DataFrame:
     legacy = F.col("_legacy")
     charset = F.when(F.col("_utf8") & F.col("_bom"), F.lit("utf-8-bom")) \
         .when(F.col("_utf8"), F.lit("utf-8")).otherwise(legacy.getField("charset"))
-    text = F.when(F.col("_utf8") & F.col("_bom"), F.substring(utf8_text, 2, 1 << 30)) \
+    text = F.when(F.col("_utf8") & F.col("_bom"), F.substr(utf8_text, F.lit(2))) \
         .when(F.col("_utf8"), utf8_text).otherwise(legacy.getField("text"))
     return staged.withColumns({
         "charset": charset,

@@ -15,6 +15,7 @@ import io
 import json
 import re
 import zipfile
+import zlib
 from xml.etree import ElementTree
 
 _MAIN = "{http://schemas.openxmlformats.org/spreadsheetml/2006/main}"
@@ -36,8 +37,10 @@ def _column_index(letters: str) -> int:
 
 def format_number(text: str) -> str:
     """Display text of a numeric cell: ``5000`` not ``5000.0``; shortest repr otherwise."""
+    if re.fullmatch(r"[+-]?\d+", text.strip()):
+        return str(int(text))                      # whole numbers of any length keep all their digits
     value = float(text)
-    if value.is_integer() and abs(value) < 1e16:
+    if value.is_integer():
         return str(int(value))
     return repr(value)
 
@@ -134,6 +137,11 @@ def _read_sheet(xml_bytes: bytes, shared: list[str]):
     return rows, width
 
 
+#: What reading a damaged, truncated or encrypted archive or sheet may raise.
+DAMAGED = (zipfile.BadZipFile, zlib.error, EOFError, RuntimeError, KeyError, IndexError, ElementTree.ParseError,
+           ValueError, OSError)
+
+
 def read_workbook(content: bytes) -> list[dict]:
     """Every non-empty sheet of a workbook as ``{sheet_no, sheet, width, rows}``.
 
@@ -143,13 +151,13 @@ def read_workbook(content: bytes) -> list[dict]:
         archive = zipfile.ZipFile(io.BytesIO(content))
         shared = _shared_strings(archive)
         targets = _sheet_targets(archive)
-    except (zipfile.BadZipFile, KeyError, ElementTree.ParseError, ValueError, OSError) as exc:
+    except DAMAGED as exc:
         raise UnreadableWorkbook(str(exc)) from exc
     sheets = []
     for sheet_no, (name, member) in enumerate(targets):
         try:
             parsed = _read_sheet(archive.read(member), shared)
-        except (KeyError, ElementTree.ParseError, ValueError, IndexError):
+        except DAMAGED:
             continue
         if parsed is None:
             continue
