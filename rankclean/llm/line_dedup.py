@@ -27,7 +27,7 @@ def _words(text: str) -> Column:
 def rarity_classes(docs: DataFrame) -> Column:
     """For each hash bucket, a number that rises with the frequency of its words: an array of fixed length."""
     counts = (docs.select(F.explode(_words("text")).alias("word"))
-              .groupBy(F.pmod(F.xxhash64("word"), F.lit(FREQUENCY_BUCKETS)).alias("bucket")).count().collect())
+              .groupBy(F.xxhash64("word").bitwiseAND(F.lit(FREQUENCY_BUCKETS - 1)).alias("bucket")).count().collect())
     classes = [0] * FREQUENCY_BUCKETS
     for bucket, count in counts:
         classes[bucket] = round(8 * math.log2(count))
@@ -38,10 +38,11 @@ def line_codes(line: str, classes: Column) -> Column:
     """A line's distinct words as 64-bit codes, rarest first; the high bits hold the rarity, the low ones a hash."""
 
     def code(word: Column) -> Column:
-        rarity = F.get(classes, F.pmod(F.xxhash64(word), F.lit(FREQUENCY_BUCKETS)).cast("int"))
-        return F.shiftleft(rarity, _HASH_BITS).bitwiseOR(F.shiftrightunsigned(F.xxhash64(word), 64 - _HASH_BITS))
+        rarity = F.get(classes, word.bitwiseAND(F.lit(FREQUENCY_BUCKETS - 1)).cast("int"))
+        return F.shiftleft(rarity, _HASH_BITS).bitwiseOR(F.shiftrightunsigned(word, 64 - _HASH_BITS))
 
-    return F.array_sort(F.array_distinct(F.transform(F.filter(_words(line), lambda w: w != ""), code)))
+    hashes = F.array_distinct(F.transform(F.filter(_words(line), lambda w: w != ""), lambda w: F.xxhash64(w)))
+    return F.sort_array(F.transform(hashes, code))
 
 
 def _lines(docs: DataFrame) -> DataFrame:
@@ -61,14 +62,15 @@ def _could_match(percent: int) -> Column:
         and (100 + {percent}) * bit_count(x.bitmap ^ y.bitmap) <= {100 - percent} * (x.size + y.size)""")
 
 
-def _similar(pairs: DataFrame, docs: DataFrame, classes: Column, percent: int) -> DataFrame:
+def _similar(pairs: DataFrame, docs: DataFrame, classes: Column, percent: int, workspace: Workspace, name: str) -> DataFrame:
     """The later lines of ``pairs`` (earlier, later) whose full sets are similar enough, as column ``place``."""
     places = pairs.select(F.explode(F.array("earlier", "later")).alias("place")).distinct()
     wanted = places.groupBy("place.doc_id").agg(F.collect_set("place.line_no").alias("line_nos"))
-    sets = (docs.select("doc_id", "text").join(wanted, "doc_id")
-            .select("doc_id", F.explode("line_nos").alias("line_no"), F.split("text", "\n").alias("lines"))
-            .select(F.struct("doc_id", "line_no").alias("place"), F.get("lines", "line_no").alias("line"))
-            .select("place", line_codes("line", classes).alias("codes")))
+    sets = workspace.store(
+        docs.select("doc_id", "text").join(wanted, "doc_id")
+        .select("doc_id", F.explode("line_nos").alias("line_no"), F.split("text", "\n").alias("lines"))
+        .select(F.struct("doc_id", "line_no").alias("place"), F.get("lines", "line_no").alias("line"))
+        .select("place", line_codes("line", classes).alias("codes")), name)
     shared = F.size(F.array_intersect("codes_a", "codes_b"))
     return (pairs.join(sets.select(F.col("place").alias("earlier"), F.col("codes").alias("codes_a")), "earlier")
             .join(sets.select(F.col("place").alias("later"), F.col("codes").alias("codes_b")), "later")
@@ -93,9 +95,9 @@ def repeated_lines(docs: DataFrame, workspace: Workspace, percent: int = 80, min
             F.struct(F.xxhash64("codes"), F.xxhash64(F.lit(1), "codes")).alias("set_key"),
             F.slice("codes", 1, prefix).alias("rarest"), _bitmap("codes").alias("bitmap")), "lines")
     # Lines of equal sets count as one, the earliest of them.
-    sets = lines.groupBy("set_key").agg(F.min_by(F.struct("place", "size", "bitmap", "rarest"), "place").alias("line"))
-    prefixes = sets.select("line.place", "line.size", "line.bitmap", F.posexplode("line.rarest").alias("pos", "word"))
-    prefixes = workspace.store(prefixes, "prefixes")
+    sets = workspace.store(lines.groupBy("set_key").agg(
+        F.min_by(F.struct("place", "size", "bitmap", "rarest"), "place").alias("line")).select("line.*"), "sets")
+    prefixes = sets.select("place", "size", "bitmap", F.posexplode("rarest").alias("pos", "word"))
     buckets = prefixes.groupBy("word").agg(
         F.min(F.struct("place", "size", "pos", "bitmap")).alias("x"), F.count("*").alias("n")).where("n > 1")
     met = workspace.store(prefixes.alias("y").join(buckets.select("word", "x"), "word").select(
@@ -107,11 +109,11 @@ def repeated_lines(docs: DataFrame, workspace: Workspace, percent: int = 80, min
     # First each line against the earliest one that shares a word with it, then those left against all earlier ones.
     could_match = F.expr("x.place < y.place") & _could_match(percent)
     first = workspace.store(pairs(met.where(could_match)), "first")
-    gone = workspace.store(_similar(first, docs, classes, percent), "gone")
+    gone = workspace.store(_similar(first, docs, classes, percent, workspace, "first_sets"), "gone")
     left = met.select("word", "y", F.col("y.place").alias("place")).join(gone, "place", "left_anti").select("word", "y")
     second = workspace.store(pairs(left.join(met.select("word", F.col("y").alias("x")), (
         left["word"] == met["word"]) & could_match)).join(first, ["earlier", "later"], "left_anti"), "second")
-    gone = gone.union(_similar(second, docs, classes, percent)).withColumn("similar", F.lit(True))
+    gone = gone.union(_similar(second, docs, classes, percent, workspace, "second_sets")).withColumn("similar", F.lit(True))
     firsts = lines.groupBy("set_key").agg(F.min("place").alias("place")).join(gone, "place", "left").select(
         "set_key", F.col("place").alias("first"), "similar")
     return (lines.join(firsts, "set_key").where("similar or place > first")
