@@ -98,21 +98,24 @@ def repeated_lines(docs: DataFrame, workspace: Workspace, percent: int = 80, min
     sets = workspace.store(lines.groupBy("set_key").agg(
         F.min_by(F.struct("place", "size", "bitmap", "rarest"), "place").alias("line")).select("line.*"), "sets")
     prefixes = sets.select("place", "size", "bitmap", F.posexplode("rarest").alias("pos", "word"))
-    buckets = prefixes.groupBy("word").agg(
-        F.min(F.struct("place", "size", "pos", "bitmap")).alias("x"), F.count("*").alias("n")).where("n > 1")
-    met = workspace.store(prefixes.alias("y").join(buckets.select("word", "x"), "word").select(
-        "word", "x", F.struct("y.place", "y.size", "y.pos", "y.bitmap").alias("y")), "met")
+    shared = prefixes.groupBy("word").count().where("count > 1").select("word")
+    met = workspace.store(prefixes.join(shared, "word").select(
+        "word", F.struct("place", "size", "pos", "bitmap").alias("y")), "met")
+    earliest = met.groupBy("word").agg(F.min("y").alias("x"), F.count("*").alias("n"))
 
     def pairs(found: DataFrame) -> DataFrame:
         return found.select(F.col("x.place").alias("earlier"), F.col("y.place").alias("later")).distinct()
 
     # First each line against the earliest one that shares a word with it, then those left against all earlier ones.
     could_match = F.expr("x.place < y.place") & _could_match(percent)
-    first = workspace.store(pairs(met.where(could_match)), "first")
+    first = workspace.store(pairs(met.join(earliest, "word").where(could_match)), "first")
     gone = workspace.store(_similar(first, docs, classes, percent, workspace, "first_sets"), "gone")
-    left = met.select("word", "y", F.col("y.place").alias("place")).join(gone, "place", "left_anti").select("word", "y")
-    second = workspace.store(pairs(left.join(met.select("word", F.col("y").alias("x")), (
-        left["word"] == met["word"]) & could_match)).join(first, ["earlier", "later"], "left_anti"), "second")
+    # Where only two lines share a word, they have been compared.
+    crowded = workspace.store(met.join(earliest.where("n > 2").select("word"), "word"), "crowded")
+    left = crowded.join(gone, F.col("y.place") == F.col("place"), "left_anti")
+    others = crowded.select(F.col("word").alias("same_word"), F.col("y").alias("x"))
+    second = workspace.store(pairs(left.join(others, (F.col("word") == F.col("same_word")) & could_match))
+                             .join(first, ["earlier", "later"], "left_anti"), "second")
     gone = gone.union(_similar(second, docs, classes, percent, workspace, "second_sets")).withColumn("similar", F.lit(True))
     firsts = lines.groupBy("set_key").agg(F.min("place").alias("place")).join(gone, "place", "left").select(
         "set_key", F.col("place").alias("first"), "similar")
