@@ -108,6 +108,3 @@ ERROR_NO_TABLE = "no_table"
 
 # Types counted as numeric in summaries.
 NUMERIC_TYPES = ["double", "float", "bigint", "int"]
-
-# Guard on driver-side configuration tables (field rules are a fixed list).
-MAX_FIELD_RULES = 10_000

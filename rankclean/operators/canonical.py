@@ -15,7 +15,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rankclean import config
 from rankclean.functions.text import ident, lit, strip
 
 DOUBLE_RE = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
@@ -36,11 +35,8 @@ class FieldRule:
 
 
 def load_field_rules(rules: DataFrame) -> list[FieldRule]:
-    """The field configuration as a list, in table order (bounded in size)."""
-    rows = rules.select("source_name", "canonical_name", "data_type", "required", "column_name") \
-        .limit(config.MAX_FIELD_RULES + 1).collect()
-    if len(rows) > config.MAX_FIELD_RULES:
-        raise ValueError(f"field configuration exceeds {config.MAX_FIELD_RULES} rules")
+    """The field configuration as a list, in table order; it has one row for each field, whatever the data."""
+    rows = rules.select("source_name", "canonical_name", "data_type", "required", "column_name").collect()
     return [FieldRule(r.source_name, r.canonical_name, r.data_type, bool(r.required), r.column_name)
             for r in rows]
 

@@ -185,10 +185,20 @@ def cast_declared_types(spark: SparkSession, base_dir: str) -> DataFrame:
     return ordered_canonical(canonical.cast_declared_types(renamed, rules), rules)
 
 
-def check_required_fields(spark: SparkSession, base_dir: str) -> DataFrame:
+def check_required_fields(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Part the renamed product rows into valid ones and a quarantine with each row's violations.
+
+    Writes ``<out>/valid`` and ``<out>/quarantine``; returns the rows of both with their violations.
+    """
+    out = out_dir or new_run_dir(spark, "check_required_fields")
     rules = _rules(spark, base_dir)
     renamed = canonical.rename_fields(_snapshots(spark, base_dir), rules)
-    return ordered_canonical(canonical.check_required_fields(renamed, rules), rules, ["violations"])
+    rows = ordered_canonical(canonical.check_required_fields(renamed, rules), rules, ["violations"])
+    writers.write_parquet(rows.where(F.size("violations") == 0).drop("violations"), f"{out}/valid")
+    writers.write_parquet(rows.where(F.size("violations") > 0), f"{out}/quarantine")
+    none = F.array().cast(rows.schema["violations"].dataType)
+    return spark.read.parquet(f"{out}/valid").withColumn("violations", none).unionByName(
+        spark.read.parquet(f"{out}/quarantine"))
 
 
 def declared_type_failures(spark: SparkSession, base_dir: str) -> DataFrame:
