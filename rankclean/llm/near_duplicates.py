@@ -125,6 +125,19 @@ def links_of_strays(members: DataFrame, texts: DataFrame, words: int, percent: i
     return strays.groupBy(by).cogroup(others.groupBy(by)).applyInPandas(compare, "a long, b long")
 
 
+def _shared_halves(same: DataFrame) -> DataFrame:
+    """The half keys, left and right, that each ``rep`` has in common with another one.
+
+    Documents that share a table key share both of its halves, so the keys of
+    all other halves need not be formed.
+    """
+    halves = same.select("rep", F.posexplode(F.concat("halves.left", "halves.right")).alias("i", "half"))
+    often = halves.groupBy("i", "half").count().where("count > 1").select("i", "half")
+    of = lambda side: F.collect_list(F.when(side, F.struct("i", "half")))
+    return halves.join(often, ["i", "half"]).groupBy("rep").agg(
+        of(F.col("i") < HALVES).alias("left"), of(F.col("i") >= HALVES).alias("right"))
+
+
 def near_duplicate_groups(docs: DataFrame, workspace: Workspace, words: int = 5, percent: int = 80) -> DataFrame:
     """Group the documents of ``docs`` (doc_id, text) that near-duplicate links connect.
 
@@ -140,9 +153,9 @@ def near_duplicate_groups(docs: DataFrame, workspace: Workspace, words: int = 5,
     sets = workspace.store(shingle_sets(docs, words), "sets")
     same = workspace.store(sets.where("n_shingles > 0").groupBy("set_key").agg(
         F.min("doc_id").alias("rep"), F.min_by(F.struct("left", "right"), "doc_id").alias("halves")), "classes")
-    keys = (same.select("rep", F.posexplode("halves.left").alias("i", "x"), "halves.right")
-            .select("rep", "i", "x", F.posexplode("right").alias("j", "y"))
-            .select("rep", F.xxhash64("i", "j", "x", "y").alias("key")))
+    live = workspace.store(_shared_halves(same), "halves")
+    keys = (live.select("rep", F.explode("left").alias("x"), "right").select("rep", "x", F.explode("right").alias("y"))
+            .select("rep", F.xxhash64("x", "y").alias("key")))
     shared = keys.groupBy("key").agg(F.min("rep").alias("a"), F.max("rep").alias("last")).where("a < last")
     # In each table's bucket, every member meets the smallest one.
     spokes = workspace.store(keys.join(shared.select("key", "a"), "key").where("rep > a")
