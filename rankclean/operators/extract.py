@@ -95,6 +95,11 @@ def analyse_exports(files: DataFrame, keep_title_rows: bool = False) -> DataFram
     return df.withColumn("main", F.expr(main_table("tables")))
 
 
+def outcomes(analysed: DataFrame) -> DataFrame:
+    """What :func:`clean_records` and :func:`manifest` read of analysed files: main tables and status, no text or grids."""
+    return analysed.select("file_id", "path", "length", "modified", "kind", "legacy", "readable", "lossy", "main")
+
+
 # ------------------------------------------------------------ cleaning
 
 def rename_map(renames: dict[str, str]) -> str:

@@ -41,7 +41,7 @@ def run_clean_stream(spark: SparkSession, landing: str, schema: StructType, rena
     def process(batch: DataFrame, batch_id: int) -> None:
         # Both outputs read the micro-batch's analysis, so it is kept for the
         # batch (memory, spilling to disk) and recovered once per file.
-        analysed = extract.analyse_exports(batch).persist(StorageLevel.MEMORY_AND_DISK)
+        analysed = extract.outcomes(extract.analyse_exports(batch)).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             if with_records:
                 extract.clean_records(analysed, renames).write.mode("overwrite") \
@@ -65,50 +65,62 @@ def read_output(spark: SparkSession, out_dir: str, kind: str) -> DataFrame:
 
 # ------------------------------------------------------------ incremental
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+_FILE = ["file_id", "path", "length", "modified"]
 
 
-def incremental_clean(spark: SparkSession, files: DataFrame, renames: dict[str, str], state_dir: str) -> DataFrame:
-    """Clean only files not yet processed; replace rows of changed files.
+def _runs(spark: SparkSession, folder: str) -> dict[int, str]:
+    """The folders ``run=<number>`` in ``folder``, by number."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = [status.getPath() for status in fs.listStatus(path)] if fs.exists(path) else []
+    return {int(p.getName()[4:]): p.toString() for p in found if p.getName().startswith("run=")}
 
-    A file counts as processed once its (path, length, modified) is in the
-    job's manifest. Cleaned rows are stored partitioned by ``file_id`` and
-    written with dynamic partition overwrite before the manifest is extended,
-    so a run stopped midway is simply redone: its files are not in the
-    manifest yet and their partitions are overwritten, never duplicated.
-    Returns the cleaned table restricted to files present in this run.
-    """
-    table, seen = f"{state_dir}/records", f"{state_dir}/manifest"
-    signature = ["path", "length", "modified"]
-    todo = files
-    if _exists(spark, seen):
-        done = spark.read.parquet(seen).select(*signature)
-        todo = files.join(done, signature, "left_anti")
-    analysed = extract.analyse_exports(todo).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        records = extract.clean_records(analysed, renames)
-        records.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
-            .partitionBy("file_id").parquet(table)
-        entries = extract.manifest(analysed, [F.col("length"), F.col("modified")])
-        entries.write.mode("append").parquet(seen)
-    finally:
-        analysed.unpersist()
-    present = files.select("file_id", "path")
-    if not _exists(spark, table):
-        return records.limit(0)
-    return spark.read.parquet(table).join(present, ["file_id", "path"], "left_semi") \
-        .select("file_id", "path", "table_name", "row_no", "fields", "helpers")
-
-
-def incremental_manifest(spark: SparkSession, files: DataFrame, state_dir: str) -> DataFrame:
-    """The latest manifest entry of every file present now."""
-    entries = spark.read.parquet(f"{state_dir}/manifest")
-    latest = entries.join(files.select("file_id", "path", "length", "modified"),
-                          ["file_id", "path", "length", "modified"], "left_semi")
-    return latest.drop("length", "modified")
+
+def _finished(spark: SparkSession, folder: str) -> bool:
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder, "_SUCCESS")
+    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path)
 
 
+class IncrementalExports:
+    """Cleaned export files kept up to date over repeated runs, in one folder.
+
+    Each run writes the rows of new and changed files to a folder of its own
+    and then their manifest entries. The finished manifest commits the run: a
+    run stopped earlier counts for nothing and its files are cleaned again. A
+    file's rows are those of the last run that has an entry for it, so a changed
+    file leaves no earlier rows behind, even if it yields none now.
+    """
 
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark, self.folder = spark, folder.rstrip("/")
+
+    def _entries(self, files: DataFrame, schema: StructType) -> DataFrame:
+        """The last manifest entry of each of ``files`` that has not changed since."""
+        runs = [path for path in _runs(self.spark, f"{self.folder}/{MANIFEST}").values() if _finished(self.spark, path)]
+        entries = self.spark.read.schema(schema).parquet(*runs) if runs else self.spark.createDataFrame([], schema)
+        last = entries.groupBy("file_id", "path").agg(F.max_by(F.struct(*schema.names), "run").alias("entry")).select("entry.*")
+        return last.join(files.select(*_FILE), _FILE, "left_semi")
+
+    def update(self, files: DataFrame, renames: dict[str, str]) -> tuple[DataFrame, DataFrame]:
+        """Clean what is new or changed in ``files``; return the cleaned rows and the manifest of all of them."""
+        taken = {**_runs(self.spark, f"{self.folder}/{RECORDS}"), **_runs(self.spark, f"{self.folder}/{MANIFEST}")}
+        run = max(taken, default=0) + 1
+
+        def results(of: DataFrame) -> tuple[DataFrame, DataFrame]:
+            number = F.lit(run).alias("run")
+            return (extract.clean_records(of, renames).select("*", number),
+                    extract.manifest(of, ["length", "modified", number]))
+
+        records, entries = results(extract.outcomes(extract.analyse_exports(files)))
+        todo = files.join(self._entries(files, entries.schema), _FILE, "left_anti")
+        analysed = extract.outcomes(extract.analyse_exports(todo)).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            for kind, rows in zip((RECORDS, MANIFEST), results(analysed)):
+                rows.write.parquet(f"{self.folder}/{kind}/run={run}")
+        finally:
+            analysed.unpersist()
+        current = self._entries(files, entries.schema)
+        kept = self.spark.read.schema(records.schema).parquet(*_runs(self.spark, f"{self.folder}/{RECORDS}").values())
+        return (kept.join(current.select("file_id", "path", "run"), ["file_id", "path", "run"], "left_semi").drop("run")
+                .select("file_id", "path", "table_name", "row_no", "fields", "helpers"),
+                current.drop("length", "modified", "run"))
