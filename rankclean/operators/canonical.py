@@ -160,6 +160,13 @@ def upsert_input(canonical: DataFrame) -> DataFrame:
                            & F.col("product_id").isNotNull())
 
 
+def content_id(rows: DataFrame) -> str:
+    """A name for a table's content that does not depend on the order of its rows."""
+    used = ["product_id", *STATE_FIELDS]
+    hashes = [F.sum(F.xxhash64(F.lit(seed), *used).cast("decimal(20,0)")) for seed in (1, 2)]
+    return "-".join(str(x) for x in rows.agg(F.count("*"), *hashes).first())
+
+
 class CurrentTable:
     """A current-state table kept as committed versions under one folder.
 

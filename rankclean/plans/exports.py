@@ -17,6 +17,7 @@ from rankclean.functions.text import let, lit, strip, var
 from rankclean.operators import canonical, extract, layout, profile
 from rankclean.operators.layout import unique_names
 from rankclean.sources import files as sources
+from rankclean.sources import plain_csv
 from rankclean.sources.files import read_table
 
 
@@ -123,31 +124,15 @@ def scan_workbook_tables(spark: SparkSession, base_dir: str, all_sheets: bool =
         F.col("c.value").alias("value"))
 
 
-# Quoted CSV: a comma splits only outside double quotes; "" inside quotes is a quote.
-_CSV_SPLIT = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
-
-
-def _unquote(cell: str) -> str:
-    return (f"CASE WHEN {cell} RLIKE '^\\\\s*\".*\"\\\\s*$' THEN "
-            f"replace(regexp_extract({cell}, '^\\\\s*\"(.*)\"\\\\s*$', 1), '\"\"', '\"') ELSE {cell} END")
-
-
 def scan_plain_csv(spark: SparkSession, base_dir: str) -> DataFrame:
-    """UTF-8 text exports read as ordinary quoted CSV with a header line.
+    """UTF-8 text exports read as ordinary quoted CSV with a header record.
 
-    One row per (file, data line, column): the first non-blank line names the
-    columns; quoted fields may hold commas and doubled quotes.
+    One row per (file, data record, column). Quoted fields may hold commas,
+    doubled quotes and line breaks, and outer blanks are kept. A cell beyond the
+    header's width has no column name. Blank lines count for nothing.
     """
-    files = keep_where(_text_files(spark, base_dir), F.col("charset").isin("utf-8", "utf-8-bom")
-                       & (F.size("lines") > 1))
-    c = var("c")
-    cells = lambda line: f"transform(split({line}, {lit(_CSV_SPLIT)}, -1), {c} -> {_unquote(c)})"
-    parsed = unnest(files, "lines", "line", ["file_id", F.expr(cells("lines[0]")).alias("names")],
-                    pos="row_no").where(F.col("row_no") > 0)
-    zipped = unnest(parsed, F.expr(cells("line")), "value",
-                    ["file_id", F.col("row_no").cast("bigint").alias("row_no"), "names"], pos="column_no")
-    return zipped.where(F.col("column_no") < F.size("names")).select(
-        "file_id", "row_no", F.expr("get(names, column_no)").alias("column_name"), "value")
+    files = sources.with_decoded(sources.with_kind(export_files(spark, base_dir)).where(F.col("kind") == "text"))
+    return plain_csv.csv_cells(keep_where(files, F.col("charset").isin("utf-8", "utf-8-bom")))
 
 
 # -------------------------------------------------------------------- layout
@@ -308,9 +293,11 @@ def _shorten(value: str, limit: int = 20, keep: int = 17) -> str:
 
 
 def _number_text(value: str) -> str:
-    """A double in shortest decimal form: integral values without a point."""
-    return (f"CASE WHEN {value} IS NULL THEN NULL WHEN {value} = floor({value}) AND abs({value}) < 1e15 "
-            f"THEN CAST(CAST({value} AS BIGINT) AS STRING) ELSE CAST({value} AS STRING) END")
+    """A double in shortest decimal form: no exponent, and integral values without a point."""
+    text = f"CAST({value} AS STRING)"
+    plain = f"regexp_replace(format_number(try_cast({text} AS DECIMAL(38,18)), '0.##################'), '[.]$', '')"
+    return (f"CASE WHEN {value} = floor({value}) AND abs({value}) < 1e15 THEN CAST(CAST({value} AS BIGINT) AS STRING) "
+            f"WHEN contains({text}, 'E') THEN coalesce({plain}, {text}) ELSE {text} END")
 
 
 def _first_rows(spark: SparkSession, base_dir: str, n: int) -> DataFrame:
@@ -370,9 +357,6 @@ def union_with_source(spark: SparkSession, base_dir: str, columns: list[str] | N
                           sources.base_name(F.col("path")).alias(config.UNION_SOURCE_COLUMN))
 
 
-MAX_UNION_COLUMNS = 10_000
-
-
 def _distinct_names(a: DataFrame, renames: dict[str, str]) -> list[str]:
     """Column names of all main tables (helpers included), by first appearance.
 
@@ -382,10 +366,7 @@ def _distinct_names(a: DataFrame, renames: dict[str, str]) -> list[str]:
                      F.expr(extract.helper_names("main.columns")))
     keys = unnest(keep_where(a, F.col("main").isNotNull()), names, "name", ["file_id"], pos="pos")
     first = keys.groupBy("name").agg(F.min(F.struct("file_id", "pos")).alias("at"))
-    names = first.orderBy("at").select("name").limit(MAX_UNION_COLUMNS + 1).collect()
-    if len(names) > MAX_UNION_COLUMNS:
-        raise ValueError(f"more than {MAX_UNION_COLUMNS} distinct columns; pass the column list")
-    return [r.name for r in names]
+    return [r.name for r in first.orderBy("at").select("name").collect()]
 
 
 def quality_score(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -58,7 +58,7 @@ def batch_clean_exports(spark: SparkSession, base_dir: str, pattern: str = "*.cs
     out = out_dir or new_run_dir(spark, "batch_clean_exports")
     matched = file_inventory(exports.export_files(spark, base_dir), pattern).select("file_id")
     files = exports.export_files(spark, base_dir).join(matched, "file_id", "left_semi")
-    analysed = _written(spark, extract.analyse_exports(files), f"{out}/analysed")
+    analysed = _written(spark, extract.outcomes(extract.analyse_exports(files)), f"{out}/analysed")
     manifest = extract.manifest(analysed)
     records = extract.clean_records(analysed, exports.field_renames(spark, base_dir))
     writers.write_per_source(records, f"{out}/files", "path", "parquet")
@@ -75,7 +75,7 @@ def web_export_bundle(spark: SparkSession, base_dir: str, out_dir: str | None =
     the batch totals are written beside the bundle.
     """
     out = out_dir or new_run_dir(spark, "web_export_bundle")
-    analysed = _written(spark, exports.analysed(spark, base_dir), f"{out}/analysed")
+    analysed = _written(spark, extract.outcomes(exports.analysed(spark, base_dir)), f"{out}/analysed")
     renames = exports.field_renames(spark, base_dir)
     ok = analysed.where(F.col("main").isNotNull() & ~F.col("legacy") & F.col("readable"))
     named = ok.select(
@@ -226,11 +226,16 @@ def canonical_products(spark: SparkSession, base_dir: str, out_dir: str | None =
 
 def upsert_current_products(spark: SparkSession, base_dir: str, table_dir: str | None = None,
                             batch_id: str | None = None) -> DataFrame:
-    """Merge the snapshot table into the current-product table (one batch)."""
+    """Merge the snapshot table, as one batch of new crawls, into the current-product table in ``table_dir``.
+
+    Without a ``batch_id`` the batch is known by its content: the same rows
+    merged again change nothing, and other rows in the same folder are merged.
+    """
     rules = _rules(spark, base_dir)
     rows = canonical.canonical_rows(_snapshots(spark, base_dir), rules)
     table = canonical.CurrentTable(spark, table_dir or new_run_dir(spark, "current_products"))
-    return table.merge(canonical.upsert_input(rows), batch_id or f"{base_dir}/product_snapshots")
+    updates = canonical.upsert_input(rows)
+    return table.merge(updates, batch_id or canonical.content_id(updates))
 
 
 # ------------------------------------------------------------ rule engine

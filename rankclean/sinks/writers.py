@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from rankclean import config
 from rankclean.functions.text import lit
 from rankclean.sources.files import base_name, stem
 
@@ -139,15 +138,16 @@ def csv_line(values: str) -> str:
 
 
 def write_file_csvs(lines: DataFrame, root: str, compression: str | None = "gzip") -> str:
-    """Write pre-rendered CSV lines, one output per ``entry`` (header line first).
+    """Write pre-rendered CSV lines in order, one output per file, at ``source_dir=/file_id=/entry=``.
 
-    ``lines`` holds ``file_id, source_dir, entry, line_no, line``; each file's
-    lines come from one input file row, so ordering them within one task is
-    bounded by that file's own size.
+    ``lines`` holds ``file_id, source_dir, entry, line_no, line``. The writer
+    keeps rows that are already sorted by its partition columns as they are, so
+    these come first in the order; none may be nullable, or it sorts again.
     """
-    ordered = lines.repartition("file_id").sortWithinPartitions("file_id", "line_no")
-    writer = ordered.select("source_dir", "entry", "line").write.mode("errorifexists") \
-        .partitionBy("source_dir", "entry")
+    folders = ["source_dir", "file_id", "entry"]
+    filled = lines.withColumns({"source_dir": F.coalesce("source_dir", F.lit("")), "entry": F.coalesce("entry", F.lit(""))})
+    ordered = filled.repartition("file_id").sortWithinPartitions(*folders, "line_no")
+    writer = ordered.select(*folders, "line").write.mode("errorifexists").partitionBy(*folders)
     if compression:
         writer = writer.option("compression", compression)
     writer.text(root)
@@ -159,10 +159,6 @@ def header_line(names: str) -> str:
     return f"concat({lit(BOM)}, {csv_line(names)})"
 
 
-def helper_free(names: str) -> str:
-    return f"filter({names}, n -> NOT endswith(n, {lit(config.HELPER_SUFFIX)}))"
-
-
 __all__ = [
     "write_parquet", "write_csv", "read_csv", "write_json", "write_csv_bom", "read_csv_bom",
     "write_per_source", "write_file_csvs", "csv_line", "header_line", "base_name",
