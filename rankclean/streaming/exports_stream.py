@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rankclean.operators import extract
+from rankclean.sinks.runs import is_finished, numbered_runs
 
 RECORDS = "records"
 MANIFEST = "manifest"
@@ -68,19 +69,6 @@ def read_output(spark: SparkSession, out_dir: str, kind: str) -> DataFrame:
 _FILE = ["file_id", "path", "length", "modified"]
 
 
-def _runs(spark: SparkSession, folder: str) -> dict[int, str]:
-    """The folders ``run=<number>`` in ``folder``, by number."""
-    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    found = [status.getPath() for status in fs.listStatus(path)] if fs.exists(path) else []
-    return {int(p.getName()[4:]): p.toString() for p in found if p.getName().startswith("run=")}
-
-
-def _finished(spark: SparkSession, folder: str) -> bool:
-    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder, "_SUCCESS")
-    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path)
-
-
 class IncrementalExports:
     """Cleaned export files kept up to date over repeated runs, in one folder.
 
@@ -96,14 +84,14 @@ class IncrementalExports:
 
     def _entries(self, files: DataFrame, schema: StructType) -> DataFrame:
         """The last manifest entry of each of ``files`` that has not changed since."""
-        runs = [path for path in _runs(self.spark, f"{self.folder}/{MANIFEST}").values() if _finished(self.spark, path)]
+        runs = [path for path in numbered_runs(self.spark, f"{self.folder}/{MANIFEST}").values() if is_finished(self.spark, path)]
         entries = self.spark.read.schema(schema).parquet(*runs) if runs else self.spark.createDataFrame([], schema)
         last = entries.groupBy("file_id", "path").agg(F.max_by(F.struct(*schema.names), "run").alias("entry")).select("entry.*")
         return last.join(files.select(*_FILE), _FILE, "left_semi")
 
     def update(self, files: DataFrame, renames: dict[str, str]) -> tuple[DataFrame, DataFrame]:
         """Clean what is new or changed in ``files``; return the cleaned rows and the manifest of all of them."""
-        taken = {**_runs(self.spark, f"{self.folder}/{RECORDS}"), **_runs(self.spark, f"{self.folder}/{MANIFEST}")}
+        taken = {**numbered_runs(self.spark, f"{self.folder}/{RECORDS}"), **numbered_runs(self.spark, f"{self.folder}/{MANIFEST}")}
         run = max(taken, default=0) + 1
 
         def results(of: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -120,7 +108,7 @@ class IncrementalExports:
         finally:
             analysed.unpersist()
         current = self._entries(files, entries.schema)
-        kept = self.spark.read.schema(records.schema).parquet(*_runs(self.spark, f"{self.folder}/{RECORDS}").values())
+        kept = self.spark.read.schema(records.schema).parquet(*numbered_runs(self.spark, f"{self.folder}/{RECORDS}").values())
         return (kept.join(current.select("file_id", "path", "run"), ["file_id", "path", "run"], "left_semi").drop("run")
                 .select("file_id", "path", "table_name", "row_no", "fields", "helpers"),
                 current.drop("length", "modified", "run"))
