@@ -66,11 +66,11 @@ class PriceHistory:
 
 
 def product_price_history(spark: SparkSession, base_dir: str, history_dir: str | None = None) -> DataFrame:
-    """Merge the crawl batches of ``product_crawls`` one after the other into the history in ``history_dir``."""
+    """Merge all batches of ``product_crawls`` at once into the history in ``history_dir``.
+
+    Any grouping of batches gives the same history, so waiting batches need no merge of their own.
+    """
     crawls = read_table(spark, base_dir, "product_crawls")
     rules = canonical.load_field_rules(read_table(spark, base_dir, "field_rules"))
     history = PriceHistory(spark, history_dir or new_run_dir(spark, "price_history"))
-    periods = None
-    for (batch,) in crawls.select("batch_no").distinct().orderBy("batch_no").collect():
-        periods = history.merge(canonical.canonical_rows(crawls.where(F.col("batch_no") == batch), rules))
-    return periods if periods is not None else history.merge(canonical.canonical_rows(crawls, rules))
+    return history.merge(canonical.canonical_rows(crawls, rules))
