@@ -15,66 +15,66 @@ from pyspark.sql import functions as F
 
 from rankclean.llm.storage import Workspace
 
-#: Word frequencies are counted by hash bucket; so many counts go to every task, whatever the corpus.
-FREQUENCY_BUCKETS = 8192
-_HASH_BITS = 48
+#: Word frequencies are counted by hash bucket; so many counts, a byte each, go to every task, whatever the corpus.
+FREQUENCY_BUCKETS = 1 << 16
 
 
-def _words(text: str) -> Column:
-    return F.split(F.lower(F.col(text)), r"\s+")
+def line_words(line: str) -> Column:
+    """The 32-bit hashes of a line's distinct lower-case words, in order of appearance."""
+    text = F.lower(F.col(line))
+    for blank in "\t\r\v\f":
+        text = F.replace(text, F.lit(blank), F.lit(" "))
+    return F.array_remove(F.array_distinct(F.transform(F.split(text, " "), lambda word: F.hash(word))), F.hash(F.lit("")))
 
 
-def rarity_classes(docs: DataFrame) -> Column:
-    """For each hash bucket, a number that rises with the frequency of its words: an array of fixed length."""
-    counts = (docs.select(F.explode(_words("text")).alias("word"))
-              .groupBy(F.xxhash64("word").bitwiseAND(F.lit(FREQUENCY_BUCKETS - 1)).alias("bucket")).count().collect())
-    classes = [0] * FREQUENCY_BUCKETS
-    for bucket, count in counts:
-        classes[bucket] = round(8 * math.log2(count))
-    return F.split(F.lit(",".join(map(str, classes))), ",").cast("array<long>")
+def _bucket(word: Column) -> Column:
+    return word.bitwiseAND(F.lit(FREQUENCY_BUCKETS - 1))
 
 
-def line_codes(line: str, classes: Column) -> Column:
-    """A line's distinct words as 64-bit codes, rarest first; the high bits hold the rarity, the low ones a hash."""
+def rarity_classes(lines: DataFrame) -> Column:
+    """For each hash bucket, a number from 0 to 127 that rises with the frequency of its words: a byte string."""
+    counts = lines.select(F.explode("words").alias("word")).groupBy(_bucket(F.col("word")).alias("bucket")).count()
+    classes = bytearray(FREQUENCY_BUCKETS)
+    for bucket, count in counts.collect():
+        classes[bucket] = min(127, round(3 * math.log2(count)))
+    return F.lit(bytes(classes))
 
-    def code(word: Column) -> Column:
-        rarity = F.get(classes, word.bitwiseAND(F.lit(FREQUENCY_BUCKETS - 1)).cast("int"))
-        return F.shiftleft(rarity, _HASH_BITS).bitwiseOR(F.shiftrightunsigned(word, 64 - _HASH_BITS))
 
-    hashes = F.array_distinct(F.transform(F.filter(_words(line), lambda w: w != ""), lambda w: F.xxhash64(w)))
-    return F.sort_array(F.transform(hashes, code))
+def rarest_first(words: str, classes: Column) -> Column:
+    """The words in one order for all lines, the rarest first; the upper half of each number holds the rarity."""
 
+    def ranked(word: Column) -> Column:
+        rarity = F.ascii(F.substring(classes, _bucket(word) + 1, F.lit(1)).cast("string")).cast("long")
+        return F.shiftleft(rarity, 32) + word
 
-def _lines(docs: DataFrame) -> DataFrame:
-    return docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
+    return F.sort_array(F.transform(words, ranked))
 
 
-def _bitmap(codes: str) -> Column:
-    """64 bits, of which each code sets one."""
-    bit = lambda code: F.call_function("shiftleft", F.lit(1).cast("long"), code.bitwiseAND(F.lit(63)).cast("int"))
-    return F.aggregate(codes, F.lit(0).cast("long"), lambda bits, code: bits.bitwiseOR(bit(code)))
+def _bitmap(words: str) -> Column:
+    """64 bits, of which each word sets one."""
+    bit = lambda word: F.call_function("shiftleft", F.lit(1).cast("long"), word)
+    return F.aggregate(words, F.lit(0).cast("long"), lambda bits, word: bits.bitwiseOR(bit(word)))
 
 
 def _could_match(percent: int) -> Column:
     """What holds for similar lines ``x`` and ``y`` at the first word they share."""
-    return F.expr(f"""100 * least(x.size, y.size) >= {percent} * greatest(x.size, y.size)
+    return F.expr(f"""x.place < y.place and 100 * least(x.size, y.size) >= {percent} * greatest(x.size, y.size)
         and (100 + {percent}) * least(x.size - x.pos, y.size - y.pos) >= {percent} * (x.size + y.size)
         and (100 + {percent}) * bit_count(x.bitmap ^ y.bitmap) <= {100 - percent} * (x.size + y.size)""")
 
 
-def _similar(pairs: DataFrame, docs: DataFrame, classes: Column, percent: int, workspace: Workspace, name: str) -> DataFrame:
+def _pairs(met: DataFrame) -> DataFrame:
+    return met.select(F.col("x.place").alias("earlier"), F.col("y.place").alias("later")).distinct()
+
+
+def _similar(pairs: DataFrame, lines: DataFrame, percent: int, workspace: Workspace, name: str) -> DataFrame:
     """The later lines of ``pairs`` (earlier, later) whose full sets are similar enough, as column ``place``."""
     places = pairs.select(F.explode(F.array("earlier", "later")).alias("place")).distinct()
-    wanted = places.groupBy("place.doc_id").agg(F.collect_set("place.line_no").alias("line_nos"))
-    sets = workspace.store(
-        docs.select("doc_id", "text").join(wanted, "doc_id")
-        .select("doc_id", F.explode("line_nos").alias("line_no"), F.split("text", "\n").alias("lines"))
-        .select(F.struct("doc_id", "line_no").alias("place"), F.get("lines", "line_no").alias("line"))
-        .select("place", line_codes("line", classes).alias("codes")), name)
-    shared = F.size(F.array_intersect("codes_a", "codes_b"))
-    return (pairs.join(sets.select(F.col("place").alias("earlier"), F.col("codes").alias("codes_a")), "earlier")
-            .join(sets.select(F.col("place").alias("later"), F.col("codes").alias("codes_b")), "later")
-            .where(100 * shared >= percent * (F.size("codes_a") + F.size("codes_b") - shared))
+    sets = workspace.store(lines.join(places, "place", "left_semi"), name)
+    words = lambda side: sets.select(F.col("place").alias(side), F.col("words").alias(f"words_{side}"))
+    shared = F.size(F.array_intersect("words_earlier", "words_later"))
+    return (pairs.join(words("earlier"), "earlier").join(words("later"), "later")
+            .where(100 * shared >= percent * (F.size("words_earlier") + F.size("words_later") - shared))
             .select(F.col("later").alias("place")).distinct())
 
 
@@ -86,40 +86,37 @@ def repeated_lines(docs: DataFrame, workspace: Workspace, percent: int = 80, min
     then a smaller line number. Lines of fewer than ``min_words`` different
     words are never removed: short lines repeat by nature.
     """
-    classes = rarity_classes(docs)
-    prefix = F.size("codes") - F.ceil(F.size("codes") * percent / 100).cast("int") + 1
     lines = workspace.store(
-        _lines(docs).select("doc_id", "line_no", line_codes("line", classes).alias("codes"))
-        .where(F.size("codes") >= min_words).select(
-            F.struct("doc_id", "line_no").alias("place"), F.size("codes").alias("size"),
-            F.struct(F.xxhash64("codes"), F.xxhash64(F.lit(1), "codes")).alias("set_key"),
-            F.slice("codes", 1, prefix).alias("rarest"), _bitmap("codes").alias("bitmap")), "lines")
+        docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
+        .select(F.struct("doc_id", "line_no").alias("place"), line_words("line").alias("words")), "lines")
+    lines = lines.where(F.size("words") >= min_words)
+    keyed = lines.select("place", F.size("words").alias("size"), _bitmap("words").alias("bitmap"),
+                         rarest_first("words", rarity_classes(lines)).alias("words"))
+    prefix = F.size("words") - F.ceil(F.size("words") * percent / 100).cast("int") + 1
     # Lines of equal sets count as one, the earliest of them.
-    sets = workspace.store(lines.groupBy("set_key").agg(
-        F.min_by(F.struct("place", "size", "bitmap", "rarest"), "place").alias("line")).select("line.*"), "sets")
-    prefixes = sets.select("place", "size", "bitmap", F.posexplode("rarest").alias("pos", "word"))
-    shared = prefixes.groupBy("word").count().where("count > 1").select("word")
-    met = workspace.store(prefixes.join(shared, "word").select(
-        "word", F.struct("place", "size", "pos", "bitmap").alias("y")), "met")
-    earliest = met.groupBy("word").agg(F.min("y").alias("x"), F.count("*").alias("n"))
-
-    def pairs(found: DataFrame) -> DataFrame:
-        return found.select(F.col("x.place").alias("earlier"), F.col("y.place").alias("later")).distinct()
+    keyed = workspace.store(keyed.select(
+        "place", "size", "bitmap", F.struct(F.xxhash64("words"), F.xxhash64(F.lit(1), "words")).alias("set_key"),
+        F.slice("words", 1, prefix).alias("rarest")), "keyed")
+    sets = workspace.store(keyed.groupBy("set_key").agg(
+        F.min_by(F.struct("place", "size", "bitmap", "rarest"), "place").alias("line")).select("set_key", "line.*"), "sets")
+    words = sets.select("place", "size", "bitmap", F.posexplode("rarest").alias("pos", "word")).select(
+        "word", F.struct("place", "size", "pos", "bitmap").alias("y"))
+    earliest = words.groupBy("word").agg(F.min("y").alias("x"), F.count("*").alias("n")).where("n > 1")
+    met = workspace.store(words.join(earliest, "word"), "met")
 
     # First each line against the earliest one that shares a word with it, then those left against all earlier ones.
-    could_match = F.expr("x.place < y.place") & _could_match(percent)
-    first = workspace.store(pairs(met.join(earliest, "word").where(could_match)), "first")
-    gone = workspace.store(_similar(first, docs, classes, percent, workspace, "first_sets"), "gone")
+    first = workspace.store(_pairs(met.where(_could_match(percent))), "first")
+    gone = workspace.store(_similar(first, lines, percent, workspace, "first_sets"), "gone")
     # Where only two lines share a word, they have been compared.
-    crowded = workspace.store(met.join(earliest.where("n > 2").select("word"), "word"), "crowded")
+    crowded = met.where("n > 2").select("word", "y")
     left = crowded.join(gone, F.col("y.place") == F.col("place"), "left_anti")
     others = crowded.select(F.col("word").alias("same_word"), F.col("y").alias("x"))
-    second = workspace.store(pairs(left.join(others, (F.col("word") == F.col("same_word")) & could_match))
+    second = workspace.store(_pairs(left.join(others, (F.col("word") == F.col("same_word")) & _could_match(percent)))
                              .join(first, ["earlier", "later"], "left_anti"), "second")
-    gone = gone.union(_similar(second, docs, classes, percent, workspace, "second_sets")).withColumn("similar", F.lit(True))
-    firsts = lines.groupBy("set_key").agg(F.min("place").alias("place")).join(gone, "place", "left").select(
-        "set_key", F.col("place").alias("first"), "similar")
-    return (lines.join(firsts, "set_key").where("similar or place > first")
+    gone = gone.union(_similar(second, lines, percent, workspace, "second_sets")).withColumn("similar", F.lit(True))
+    firsts = sets.select("set_key", F.col("place").alias("first")).join(
+        gone.withColumnRenamed("place", "first"), "first", "left")
+    return (keyed.select("set_key", "place").join(firsts, "set_key").where("similar or place > first")
             .select("place.doc_id", "place.line_no").distinct())
 
 
