@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from rankclean.llm.storage import Workspace
 
 #: Word frequencies are counted by hash bucket; so many counts, a byte each, go to every task, whatever the corpus.
-FREQUENCY_BUCKETS = 1 << 16
+FREQUENCY_BUCKETS = 1 << 18
 
 
 def line_words(line: str) -> Column:
@@ -63,6 +63,12 @@ def _could_match(percent: int) -> Column:
         and (100 + {percent}) * bit_count(x.bitmap ^ y.bitmap) <= {100 - percent} * (x.size + y.size)""")
 
 
+def _rare_words(sets: DataFrame) -> DataFrame:
+    """A row for each of the first words of each set, with what is known of its line as ``y``."""
+    return sets.select("place", "size", "bitmap", F.posexplode("rarest").alias("pos", "word")).select(
+        "word", F.struct("place", "size", "pos", "bitmap").alias("y"))
+
+
 def _pairs(met: DataFrame) -> DataFrame:
     return met.select(F.col("x.place").alias("earlier"), F.col("y.place").alias("later")).distinct()
 
@@ -99,8 +105,7 @@ def repeated_lines(docs: DataFrame, workspace: Workspace, percent: int = 80, min
         F.slice("words", 1, prefix).alias("rarest")), "keyed")
     sets = workspace.store(keyed.groupBy("set_key").agg(
         F.min_by(F.struct("place", "size", "bitmap", "rarest"), "place").alias("line")).select("set_key", "line.*"), "sets")
-    words = sets.select("place", "size", "bitmap", F.posexplode("rarest").alias("pos", "word")).select(
-        "word", F.struct("place", "size", "pos", "bitmap").alias("y"))
+    words = _rare_words(sets)
     earliest = words.groupBy("word").agg(F.min("y").alias("x"), F.count("*").alias("n")).where("n > 1")
     met = workspace.store(words.join(earliest, "word"), "met")
 
@@ -108,10 +113,9 @@ def repeated_lines(docs: DataFrame, workspace: Workspace, percent: int = 80, min
     first = workspace.store(_pairs(met.where(_could_match(percent))), "first")
     gone = workspace.store(_similar(first, lines, percent, workspace, "first_sets"), "gone")
     # Where only two lines share a word, they have been compared.
-    crowded = met.where("n > 2").select("word", "y")
-    left = crowded.join(gone, F.col("y.place") == F.col("place"), "left_anti")
-    others = crowded.select(F.col("word").alias("same_word"), F.col("y").alias("x"))
-    second = workspace.store(_pairs(left.join(others, (F.col("word") == F.col("same_word")) & _could_match(percent)))
+    crowded = met.where("n > 2").select(F.col("word").alias("same_word"), F.col("y").alias("x"))
+    left = _rare_words(sets.join(gone, "place", "left_anti"))
+    second = workspace.store(_pairs(left.join(crowded, (F.col("word") == F.col("same_word")) & _could_match(percent)))
                              .join(first, ["earlier", "later"], "left_anti"), "second")
     gone = gone.union(_similar(second, lines, percent, workspace, "second_sets")).withColumn("similar", F.lit(True))
     firsts = sets.select("set_key", F.col("place").alias("first")).join(
