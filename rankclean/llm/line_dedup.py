@@ -88,8 +88,9 @@ def repeated_lines(docs: DataFrame, workspace: Workspace, percent: int = 80, min
     """The lines of ``docs`` (doc_id, text) that are similar to an earlier one, as rows (doc_id, line_no).
 
     Lines are compared as sets of lower-case words; two are similar if they
-    have ``percent`` of their union in common. Earlier means a smaller doc_id,
-    then a smaller line number. Lines of fewer than ``min_words`` different
+    have ``percent`` of their union in common. Words are told apart by a 32-bit
+    hash, so two different ones count as the same once in 4 billion cases. Earlier
+    means a smaller doc_id, then a smaller line number. Lines of fewer than ``min_words`` different
     words are never removed: short lines repeat by nature.
     """
     lines = workspace.store(
