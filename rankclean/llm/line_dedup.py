@@ -84,14 +84,15 @@ def _similar(pairs: DataFrame, lines: DataFrame, percent: int, workspace: Worksp
             .select(F.col("later").alias("place")).distinct())
 
 
-def repeated_lines(docs: DataFrame, workspace: Workspace, percent: int = 80, min_words: int = 5) -> DataFrame:
+def repeated_lines(docs: DataFrame, workspace: Workspace, percent: int = 80, min_words: int = 1) -> DataFrame:
     """The lines of ``docs`` (doc_id, text) that are similar to an earlier one, as rows (doc_id, line_no).
 
     Lines are compared as sets of lower-case words; two are similar if they
     have ``percent`` of their union in common. Words are told apart by a 32-bit
     hash, so two different ones count as the same once in 4 billion cases. Earlier
-    means a smaller doc_id, then a smaller line number. Lines of fewer than ``min_words`` different
-    words are never removed: short lines repeat by nature.
+    means a smaller doc_id, then a smaller line number. Words end at blanks, so a line of a script
+    without blanks is one word. Lines of fewer than ``min_words`` different words are never removed;
+    by default these are the blank ones.
     """
     lines = workspace.store(
         docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
@@ -100,10 +101,12 @@ def repeated_lines(docs: DataFrame, workspace: Workspace, percent: int = 80, min
     keyed = lines.select("place", F.size("words").alias("size"), _bitmap("words").alias("bitmap"),
                          rarest_first("words", rarity_classes(lines)).alias("words"))
     prefix = F.size("words") - F.ceil(F.size("words") * percent / 100).cast("int") + 1
+    # One word more or less makes a very short line too different, so it can only equal others and needs no words to meet by.
+    meets = 100 * F.col("size") >= percent * (F.col("size") + 1)
     # Lines of equal sets count as one, the earliest of them.
     keyed = workspace.store(keyed.select(
         "place", "size", "bitmap", F.struct(F.xxhash64("words"), F.xxhash64(F.lit(1), "words")).alias("set_key"),
-        F.slice("words", 1, prefix).alias("rarest")), "keyed")
+        F.when(meets, F.slice("words", 1, prefix)).alias("rarest")), "keyed")
     sets = workspace.store(keyed.groupBy("set_key").agg(
         F.min_by(F.struct("place", "size", "bitmap", "rarest"), "place").alias("line")).select("set_key", "line.*"), "sets")
     words = _rare_words(sets)
@@ -125,7 +128,7 @@ def repeated_lines(docs: DataFrame, workspace: Workspace, percent: int = 80, min
             .select("place.doc_id", "place.line_no").distinct())
 
 
-def drop_repeated_lines(docs: DataFrame, workspace: Workspace, percent: int = 80, min_words: int = 5) -> DataFrame:
+def drop_repeated_lines(docs: DataFrame, workspace: Workspace, percent: int = 80, min_words: int = 1) -> DataFrame:
     """``docs`` without the lines that ``repeated_lines`` finds; all other lines and columns stay as they are.
 
     Adds n_lines and n_removed. A null text stays null and has no lines.

@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from rankclean.llm import (collision_search, licenses, line_dedup, mixing, near_duplicates, packing, page_text, pivot_search,
                            quality, sharding)
 
@@ -62,17 +63,25 @@ def test_strays_find_links_outside_their_bucket_centre(spark):
 
 
 def test_repeated_lines_equal_brute_force(spark, workspace):
-    lines = [t for t in varied_texts(3) if t]
+    unspaced = ["これは空白のない段落です。", "这是一个没有空格的段落。"]
+    short = ["a b c d", "d c b a e", "a b c", "a b c d", "\t", "\t", *unspaced, "B a", *unspaced]
+    lines = [t for t in varied_texts(3) if t] + short
     docs = [None, "", *("\n".join(lines[k:k + 4]) for k in range(0, len(lines), 3))]
     places = [(i, n, set(line.lower().split())) for i, d in enumerate(docs) if d for n, line in enumerate(d.split("\n"))]
-    places = [p for p in places if len(p[2]) >= 5]
+    places = [p for p in places if p[2]]
     expected = {(i, n) for k, (i, n, x) in enumerate(places) if any(100 * len(x & y) >= 80 * len(x | y) for _, _, y in places[:k])}
     assert expected and {tuple(r) for r in line_dedup.repeated_lines(table(spark, docs), workspace).collect()} == expected
     cleaned = line_dedup.drop_repeated_lines(table(spark, docs), workspace.__class__(spark, "tests")).orderBy("doc_id").collect()
-    assert cleaned[0].text is None and cleaned[1].text == "" and cleaned[2].text == docs[2]
+    assert cleaned[0].text is None and cleaned[1].text == "" and cleaned[2].text == "   \none\na b"
     assert sum(r.n_removed for r in cleaned) == len(expected)
 
 
+def test_documents_of_repeated_short_lines_are_dropped(spark, tmp_path):
+    docs = table(spark, ["Home\n\nAbout us", "Home\n\nAbout us", "Home\nNew", "", None])
+    rows = corpus_pipeline.drop_repeated_lines(spark, docs, str(tmp_path)).orderBy("doc_id").collect()
+    assert [(r.doc_id, r.text) for r in rows] == [(0, "Home\n\nAbout us"), (2, "New"), (3, ""), (4, None)]
+
+
 def test_shards_are_even_and_gapless(spark, workspace):
     texts = varied_texts(5) + ["same text here"] * 900 + [f"text {k} " * (k % 40) for k in range(900)]
     rows = sharding.shard_documents(table(spark, texts), workspace).toPandas()
