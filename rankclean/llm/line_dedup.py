@@ -122,6 +122,8 @@ def repeated_lines(docs: DataFrame, workspace: Workspace, percent: int = 80, min
     second = workspace.store(_pairs(left.join(crowded, (F.col("word") == F.col("same_word")) & _could_match(percent)))
                              .join(first, ["earlier", "later"], "left_anti"), "second")
     gone = gone.union(_similar(second, lines, percent, workspace, "second_sets")).withColumn("similar", F.lit(True))
+    for done in ("lines", "met", "first", "first_sets"):
+        workspace.drop(done)
     firsts = sets.select("set_key", F.col("place").alias("first")).join(
         gone.withColumnRenamed("place", "first"), "first", "left")
     return (keyed.select("set_key", "place").join(firsts, "set_key").where("similar or place > first")
