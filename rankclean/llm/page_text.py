@@ -21,9 +21,10 @@ from rankclean.llm.boosted_trees import BoostedTrees
 from rankclean.llm.sample_pages import sample_page
 
 TRAINING_PAGES = 500
-#: Elements without readable text; they go with all that they hold.
-UNREAD = "script|style|noscript|template|svg|textarea|select|button|iframe|object|title|form"
-MARKUP = re.compile(rf"<!--.*?(?:-->|$)|<(?P<unread>{UNREAD})\b[^>]*>.*?(?:</(?P=unread)\s*>|$)"
+#: Elements without readable text; they go with all that they hold, which is nothing if they end in their own tag.
+UNREAD = "script|style|noscript|template|svg|textarea|select|button|iframe|object|title"
+VALUE = r"=\s*\"[^\"]*\"|=\s*'[^']*'|=[^\s>]*"
+MARKUP = re.compile(rf"<!--.*?(?:-->|$)|<(?P<unread>{UNREAD})\b(?:{VALUE}|(?P<ended>/(?=>))|[^>])*+>(?(ended)|.*?(?:</(?P=unread)\s*>|$))"
                     r"|<(?P<close>/?)(?P<tag>[a-zA-Z][a-zA-Z0-9]*)(?P<rest>(?:\"[^\"]*\"|'[^']*'|[^>\"'])*)>|<[!?/][^>]*>", re.S | re.I)
 #: Elements that run inside a line of text and make no block of their own.
 INLINE = set("a abbr b bdi bdo big br cite code del dfn em font i img input ins kbd label mark q s samp small span strong "

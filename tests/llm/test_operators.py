@@ -18,6 +18,11 @@ from rankclean.llm import (collision_search, licenses, line_dedup, mixing, near_
 WORDS = [f"w{k}" for k in range(400)]
 
 
+@pytest.fixture(scope="module")
+def page_model():
+    return page_text.PageModel()
+
+
 def table(spark, texts):
     return spark.createDataFrame([(i, t, 1, 2) for i, t in enumerate(texts)], "doc_id long, text string, size int, key int")
 
@@ -174,6 +179,17 @@ def test_main_text_of_pages(spark):
     assert [(r.text, r.n_chars) for r in rows[1:]] == [("", 0), ("", 0)]
 
 
+@pytest.mark.parametrize("page, text", [
+    ('<html><body><form method="post" action="./" id="form1"><input type="hidden" value="x"><div class="menu"><ul><li><a href="#">Home'
+     '</a></li></ul></div><div class="content"><h1>A title</h1><p>{0}</p><select><option>1</select><p>{1}</p></div></form></body></html>',
+     "A title\n{0}\n{1}"),
+    ('<html><body><form action="/find"><input><div class="content"><p>{0}</p><svg class="icon"/><p>{1}</p></div></body></html>', "{0}\n{1}")])
+def test_main_text_in_forms(page_model, page, text):
+    parts = ("The river rose again in the night, and by morning the lower road was under water.",
+             "Nobody was hurt, but the bridge stays closed until the engineers have looked at it.")
+    assert page_model.extract([page.format(*parts)]) == [text.format(*parts)]
+
+
 def test_empty_tables(spark, workspace):
     docs = table(spark, ["x"]).where("false")
     assert near_duplicates.near_duplicate_groups(docs, workspace).count() == 0
