@@ -33,6 +33,8 @@ INLINE = set("a abbr b bdi bdo big br cite code del dfn em font i img input ins
 ENDED_BY = {"p": None, "li": {"li"}, "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}, "tr": {"tr"}, "dt": {"dt", "dd"},
             "dd": {"dt", "dd"}, "option": {"option"}, "head": {"body"}}
 FRAME = ("page", "html", "body", "head")
+#: A run of text that stands in no block but the frame is a node of its own.
+BARE = "bare text"
 UNNAMED = -4.0
 NAMES = re.compile(r"(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 ANSWER = re.compile(r'data-main="([01])"')
@@ -59,13 +61,26 @@ class Node:
 def parse_page(page: str) -> list[Node]:
     """The block elements of a page in document order; the first is the page itself. Unclosed elements are closed as browsers do."""
     nodes, stack, order, run, in_link = [Node("page", -1, 0, [])], [0], 0, None, False
+    node = nodes[0]
+
+    def open_node(tag: str, names: list[str], answer: str | None) -> Node:
+        parent = stack[-1]
+        nodes.append(Node(tag, parent, len(stack), names, answer, nodes[parent].children))
+        nodes[parent].children += 1
+        return nodes[-1]
 
     def add(text: str) -> None:
-        nonlocal run, order
+        nonlocal run, order, node
         if not text:
             return
-        node = nodes[stack[-1]]
         if run is None:
+            node = nodes[stack[-1]]
+            if node.tag in FRAME:
+                if text.isspace():
+                    return
+                if node.tag == "head":
+                    stack.pop()
+                node = open_node(BARE, [], None)
             run, order = [], order + 1
             node.texts.append((order, run))
         text = html.unescape(text) if "&" in text else text
@@ -92,9 +107,8 @@ def parse_page(page: str) -> list[Node]:
             while (open_tag := nodes[stack[-1]].tag) in ENDED_BY and (ENDED_BY[open_tag] is None or tag in ENDED_BY[open_tag]):
                 stack.pop()
             names = [name for found in NAMES.findall(mark["rest"]) for name in re.split(r"[^a-z]+", "".join(found).lower()) if name]
-            parent, answer = stack[-1], ANSWER.search(mark["rest"])
-            nodes.append(Node(tag, parent, len(stack), names, answer and answer[1], nodes[parent].children))
-            nodes[parent].children += 1
+            answer = ANSWER.search(mark["rest"])
+            open_node(tag, names, answer and answer[1])
             run, in_link = None, False
             if not mark["rest"].endswith("/") and tag not in ("hr", "source", "col"):
                 stack.append(len(nodes) - 1)
@@ -138,7 +152,7 @@ class PageModel:
         return answers
 
     def features(self, nodes: list[Node]) -> np.ndarray:
-        """Density, links, names, depth and siblings of each node."""
+        """Density, links, names, tags, depth and siblings of each node."""
         rows, whole, nearest = [], max(1, nodes[0].letters), [0.0] * len(nodes)
         for k, node in enumerate(nodes):
             odds = [self.odds.get(name, 0.0) for name in node.names]
@@ -147,8 +161,8 @@ class PageModel:
             above = nodes[max(0, node.parent)]
             rows.append((np.log1p(node.letters), node.letters / node.blocks, node.linked / max(1, node.letters),
                          node.letters / whole, node.letters / max(1, above.letters), node.commas / max(1, node.letters),
-                         own, nearest[k], self.odds.get(f"<{node.tag}>", 0.0), node.depth, node.sibling, above.children,
-                         np.log1p(node.blocks), np.log1p(node.children)))
+                         own, nearest[k], self.odds.get(f"<{node.tag}>", 0.0), self.odds.get(f"<{above.tag}>", 0.0),
+                         node.depth, node.sibling, above.children, np.log1p(node.blocks), np.log1p(node.children)))
         return np.array(rows, float)
 
     def extract(self, pages: list[str]) -> list[str]:
@@ -157,7 +171,7 @@ class PageModel:
         odds = self.trees.log_odds(np.concatenate([self.features(nodes) for nodes in trees])) if trees else []
         out, at = [], 0
         for nodes in trees:
-            worth = odds[at:at + len(nodes)].copy()
+            worth, plain = odds[at:at + len(nodes)].copy(), all(node.tag == BARE for node in nodes[1:])
             at += len(nodes)
             for k in range(len(nodes) - 1, 0, -1):
                 worth[nodes[k].parent] += max(0.0, worth[k])
@@ -165,8 +179,8 @@ class PageModel:
             for k, node in enumerate(nodes):
                 # Inside kept text, an element without a name of its own stays unless much speaks against it.
                 least = UNNAMED if not node.names and nodes[node.parent].tag not in FRAME else 0.0
-                kept[k] = k == 0 or kept[node.parent] and (worth[k] > least or node.tag in ("html", "body"))
-                if kept[k] and node.tag not in FRAME or len(nodes) == 1:
+                kept[k] = k == 0 or plain or kept[node.parent] and (worth[k] > least or node.tag in ("html", "body"))
+                if kept[k]:
                     texts += node.texts
             lines = (" ".join("".join(run).split()) for _, run in sorted(texts, key=lambda text: text[0]))
             out.append("\n".join(line for line in lines if line))

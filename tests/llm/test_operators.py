@@ -183,8 +183,11 @@ def test_main_text_of_pages(spark):
     ('<html><body><form method="post" action="./" id="form1"><input type="hidden" value="x"><div class="menu"><ul><li><a href="#">Home'
      '</a></li></ul></div><div class="content"><h1>A title</h1><p>{0}</p><select><option>1</select><p>{1}</p></div></form></body></html>',
      "A title\n{0}\n{1}"),
-    ('<html><body><form action="/find"><input><div class="content"><p>{0}</p><svg class="icon"/><p>{1}</p></div></body></html>', "{0}\n{1}")])
-def test_main_text_in_forms(page_model, page, text):
+    ('<html><body><form action="/find"><input><div class="content"><p>{0}</p><svg class="icon"/><p>{1}</p></div></body></html>', "{0}\n{1}"),
+    ("<html><body>{0}<br>{1}</body></html>", "{0} {1}"),
+    ("<html><body><h1>A title</h1><p>{0}</p>{1}<p>{0}</p></body></html>", "A title\n{0}\n{1}\n{0}"),
+    ("{0} <b>{1}</b>", "{0} {1}")])
+def test_main_text_in_forms_and_straight_in_the_body(page_model, page, text):
     parts = ("The river rose again in the night, and by morning the lower road was under water.",
              "Nobody was hurt, but the bridge stays closed until the engineers have looked at it.")
     assert page_model.extract([page.format(*parts)]) == [text.format(*parts)]
