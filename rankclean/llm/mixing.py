@@ -9,6 +9,8 @@ percents, so each step sums over a table of bounded size.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
@@ -70,13 +72,15 @@ def _rate(domains: list[str], steps: list[list[float]], highest: float) -> Colum
 
 
 def mix_to_targets(docs: DataFrame, labelled: DataFrame, targets: dict[str, float], workspace: Workspace,
-                   highest: float = 1.0) -> DataFrame:
+                   highest: float = math.inf) -> DataFrame:
     """Fit a rate from 0 to ``highest`` for each document of ``docs`` (doc_id, text), to meet ``targets``.
 
     ``targets`` maps each domain of ``labelled`` (doc_id, domain) to its share
     of the tokens of the mixture. The mixture is as large as the first domain
-    allows when each of its documents is used once. Null and empty texts have
-    one empty token; other columns are ignored, and an empty table gives no rows.
+    allows when each of its documents is used once. Documents of scarcer
+    domains are used more than once; a ``highest`` rate limits that, and may
+    leave such a domain short of its target. Null and empty texts have one
+    empty token; other columns are ignored, and an empty table gives no rows.
 
     Returns doc_id, tokens, percent_<domain>, rate, and copies, how often the
     document is used: the rate rounded up or down by a hash of its id.
