@@ -7,8 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rankclean.llm import (collision_search, licenses, line_dedup, mixing, near_duplicates, packing, page_text,
-                           pivot_search, quality, sharding)
+from rankclean.llm import (collision_search, decontamination, licenses, line_dedup, mixing, near_duplicates, packing,
+                           page_text, pivot_search, quality, sharding)
 from rankclean.llm.storage import Workspace
 
 
@@ -93,3 +93,12 @@ def largest_embedding_products(spark: SparkSession, folder: str) -> DataFrame:
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every web page."""
     return page_text.extract_main_text(_table(spark, folder, "pages"))
+
+
+def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of every document repeat ten words in a row of a benchmark item, and of which items."""
+    found = decontamination.shared_passages(
+        _table(spark, folder, "documents"), _table(spark, folder, "benchmark"), Workspace(spark, "decontamination"))
+    return found.select(
+        "doc_id", "n_words", decontamination.covered_words().alias("n_hit"), F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ",").cast("binary"), 256).alias("items_sha256")).withColumn("contaminated", F.expr("n_hit > 0"))
