@@ -7,8 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rankclean.llm import (collision_search, decontamination, licenses, line_dedup, mixing, near_duplicates, packing,
-                           page_text, pivot_search, quality, sharding)
+from rankclean.llm import (alignment, collision_search, decontamination, licenses, line_dedup, mixing, near_duplicates,
+                           packing, page_text, pivot_search, quality, sharding)
 from rankclean.llm.storage import Workspace
 
 
@@ -102,3 +102,9 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     return found.select(
         "doc_id", "n_words", decontamination.covered_words().alias("n_hit"), F.size("items").cast("long").alias("n_items"),
         F.sha2(F.array_join("items", ",").cast("binary"), 256).alias("items_sha256")).withColumn("contaminated", F.expr("n_hit > 0"))
+
+
+def tokenizer_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of the byte-level and the word-piece tokenizer correspond in every document."""
+    pieces = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    return alignment.align_tokens(_table(spark, folder, "documents"), default_tokenizer(), pieces, Workspace(spark, "alignment"))

@@ -8,18 +8,17 @@ partitions is packed once more, longest pieces first.
 
 from __future__ import annotations
 
-import base64
 from bisect import bisect_left, insort
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rankclean.llm.storage import Workspace
+from rankclean.llm.tokens import TokenIds
 
 WINDOW = 1024
 OPEN_WINDOWS = 64
@@ -30,26 +29,6 @@ PIECES = ("doc_id long, start long, length long, ids binary, doc_tokens long, "
           "sequence_id long, offset long, open boolean")
 
 
-#: How the tokenizer parts a text before it looks up tokens.
-SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-SPECIAL = "<|endoftext|>"
-
-
-class TokenIds:
-    """Token ids of whole texts as little-endian unsigned 32-bit bytes.
-
-    ``ranks_file`` lists the tokens of a byte-level vocabulary in base64, each with its id.
-    """
-
-    def __init__(self, ranks_file: str):
-        with open(ranks_file, "rb") as lines:
-            ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-        self.tokenizer = tiktoken.Encoding("texts", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={SPECIAL: len(ranks)})
-
-    def of_text(self, text: str) -> bytes:
-        return self.tokenizer.encode_to_numpy(text, allowed_special="all").astype("<u4", copy=False).tobytes()
-
-
 class OpenWindows:
     """Windows that still have room, at most ``limit`` of them."""
 
