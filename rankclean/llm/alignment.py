@@ -29,9 +29,9 @@ from rankclean.llm.tokens import TokenIds, token_ranks
 
 SPACE_BEFORE_BLANK = re.compile(r"\s ")
 #: Characters of the documents that are worked on, and look up their counts, together.
-CHUNK_CHARS = 1 << 23
+CHUNK_CHARS = 1 << 22
 #: Distinct sections a task remembers before it starts afresh.
-REMEMBERED = 1 << 19
+REMEMBERED = 1 << 17
 SUMMARY = "doc_id long, n_a long, n_b long, n_groups long, n_links long, groups_sha256 string"
 STORED = f"chunk long, {SUMMARY}, pairs array<int>, links array<long>"
 
