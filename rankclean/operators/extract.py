@@ -11,7 +11,7 @@ non-UTF-8 bytes. Every export query is a projection or ``explode`` of it.
 from __future__ import annotations
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -182,6 +182,11 @@ def clean_records(analysed: DataFrame, renames: dict[str, str]) -> DataFrame:
         F.expr(helper_map("columns", "row.cells")).alias("helpers"))
 
 
+def is_clean() -> Column:
+    """True for analysed files that have a main table."""
+    return F.col("main").isNotNull() & F.col("readable") & ~F.col("legacy")
+
+
 def manifest(analysed: DataFrame, extra: list | tuple = ()) -> DataFrame:
     """Status of every file: ``ok`` or ``failed`` with the reason, result size."""
     error = (F.when(F.col("legacy"), F.lit(config.ERROR_UNSUPPORTED))

@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 from rankclean import config
 from rankclean.functions.arrays import unnest
 from rankclean.operators import canonical, clean, extract, profile
-from rankclean.plans import exports, ranking
+from rankclean.plans import deliver, exports, ranking
 from rankclean.session import new_run_dir
 from rankclean.sinks import writers
-from rankclean.sources.files import file_inventory, read_table
+from rankclean.sinks.named_outputs import NamedOutputs, write_per_source
+from rankclean.sources.files import base_name, file_inventory, glob_to_regex, read_table
 
 
 # ----------------------------------------------------------- export files
@@ -52,18 +53,15 @@ def batch_clean_exports(spark: SparkSession, base_dir: str, pattern: str = "*.cs
 
     A file that fails is recorded in the returned manifest and writes nothing;
     it never stops the others. Ok files write their cleaned rows to
-    ``<out>/files/source_dir=<folder>/output=<stem>_cleaned.parquet``; the
-    batch totals go to ``<out>/summary``.
+    ``<out>/files/<path of the file>/<stem>_cleaned.parquet``; the batch totals go to ``<out>/summary``.
     """
     out = out_dir or new_run_dir(spark, "batch_clean_exports")
-    matched = file_inventory(exports.export_files(spark, base_dir), pattern).select("file_id")
-    files = exports.export_files(spark, base_dir).join(matched, "file_id", "left_semi")
-    analysed = _written(spark, extract.outcomes(extract.analyse_exports(files)), f"{out}/analysed")
-    manifest = extract.manifest(analysed)
-    records = extract.clean_records(analysed, exports.field_renames(spark, base_dir))
-    writers.write_per_source(records, f"{out}/files", "path", "parquet")
+    files = exports.export_files(spark, base_dir)
+    file_inventory(files, pattern)
+    analysed = deliver.analysed_files(spark, files.where(base_name(F.col("path")).rlike(glob_to_regex(pattern))))
+    deliver.write_tables(analysed, exports.field_renames(spark, base_dir), NamedOutputs(spark, f"{out}/files"))
     writers.write_parquet(exports.batch_summary_of(analysed), f"{out}/summary")
-    writers.write_parquet(manifest, f"{out}/manifest")
+    writers.write_parquet(extract.manifest(analysed), f"{out}/manifest")
     return spark.read.parquet(f"{out}/manifest")
 
 
@@ -140,10 +138,10 @@ def write_per_source_job(spark: SparkSession, base_dir: str, out_dir: str | None
     out = out_dir or new_run_dir(spark, "write_per_source")
     df = ranking.ranking_rows(spark, base_dir).select(config.SOURCE_COLUMN, ranking.KEY, *ranking.SOURCE_FIELDS)
     cleaned = ranking.strict_table(df)
-    written = writers.write_per_source(cleaned, f"{out}/parquet", config.SOURCE_COLUMN, "parquet")
+    written = write_per_source(cleaned, f"{out}/parquet", config.SOURCE_COLUMN, "parquet")
     if bundle:
-        writers.write_per_source(clean.drop_helpers(cleaned), f"{out}/bundle", config.SOURCE_COLUMN,
-                                 "csv_bom", compression="gzip")
+        write_per_source(clean.drop_helpers(cleaned), f"{out}/bundle", config.SOURCE_COLUMN, "csv", bom=True,
+                         compression="gzip")
     return written.select(F.col("source").alias(config.SOURCE_COLUMN), "output_path", "n_rows")
 
 
@@ -151,10 +149,10 @@ def lenient_clean_upload(spark: SparkSession, base_dir: str, out_dir: str | None
     """Lenient cleaning of every ranking export: one CSV per source plus the merged table."""
     out = out_dir or new_run_dir(spark, "lenient_clean_upload")
     cleaned = ranking.lenient_with_source(spark, base_dir)
-    writers.write_per_source(cleaned, f"{out}/per_source", config.SOURCE_COLUMN, "csv")
-    writers.write_parquet(cleaned.drop(config.SOURCE_COLUMN, ranking.KEY), f"{out}/merged")
-    writers.write_parquet(cleaned, f"{out}/rows")
-    return spark.read.parquet(f"{out}/rows")
+    rows = _written(spark, cleaned, f"{out}/rows")
+    write_per_source(rows, f"{out}/per_source", config.SOURCE_COLUMN, "csv")
+    writers.write_parquet(rows.drop(config.SOURCE_COLUMN, ranking.KEY), f"{out}/merged")
+    return rows
 
 
 # --------------------------------------------------------- product crawls

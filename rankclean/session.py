@@ -52,3 +52,15 @@ def shared_dir(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the shared folder."""
     return f"{shared_dir(spark)}/{job}/run-{uuid.uuid4().hex}"
+
+
+def read_path(path: str) -> str:
+    """A path for Spark's readers, which take brackets, stars and question marks for patterns."""
+    return re.sub(r"([][{}*?\\])", r"\\\1", path)
+
+
+def hadoop_path(spark: SparkSession, name: str):
+    """A path in any storage that Spark can reach, and its file system."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(name)
+    system = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return system.makeQualified(path), system

@@ -91,39 +91,6 @@ def source_folder(path_col: str):
     return F.regexp_extract(F.col(path_col), r"^(.*)/[^/]*$", 1)
 
 
-def write_per_source(df: DataFrame, root: str, source: str, extension: str = "parquet",
-                     compression: str | None = None) -> DataFrame:
-    """One output per source, at ``<root>/source_dir=<folder>/output=<stem>_cleaned.<ext>``.
-
-    The source folder is part of the output path, so equal stems in different
-    folders never overwrite each other. No shuffle is needed: every task writes
-    the sources it holds, and a large source may span several part files of
-    its one output folder. Returns ``source, output_path, n_rows`` read back
-    from what was written.
-    """
-    keyed = df.withColumn("source_dir", source_folder(source)).withColumn("output", output_name(source, extension))
-    writer = keyed.write.mode("errorifexists").partitionBy("source_dir", "output")
-    if extension == "parquet":
-        writer.parquet(root)
-        back = df.sparkSession.read.option("basePath", root).parquet(root)
-    elif extension in ("csv", "csv_bom"):
-        if extension == "csv_bom":
-            first = [c for c in keyed.columns if c not in ("source_dir", "output")][0]
-            keyed = keyed.withColumnRenamed(first, BOM + first)
-            writer = keyed.write.mode("errorifexists").partitionBy("source_dir", "output")
-        writer = writer.options(**CSV_OPTIONS)
-        if compression:
-            writer = writer.option("compression", compression)
-        writer.csv(root)
-        back = df.sparkSession.read.options(header="true", multiLine="true", escape='"').csv(root)
-    else:
-        writer.json(root)
-        back = df.sparkSession.read.json(root)
-    folder = F.regexp_extract(F.col("_metadata.file_path"), r"^(.*)/[^/]*$", 1)
-    return back.select(folder.alias("output_path"), F.col(source).alias("source")).groupBy(
-        "source", "output_path").agg(F.count(F.lit(1)).alias("n_rows"))
-
-
 # ------------------------------------------------------- per-file CSV text
 
 def csv_field(value: str) -> str:
@@ -161,5 +128,5 @@ def header_line(names: str) -> str:
 
 __all__ = [
     "write_parquet", "write_csv", "read_csv", "write_json", "write_csv_bom", "read_csv_bom",
-    "write_per_source", "write_file_csvs", "csv_line", "header_line", "base_name",
+    "write_file_csvs", "csv_line", "header_line", "base_name",
 ]
