@@ -9,6 +9,7 @@ percents, so each step sums over a table of bounded size.
 
 from __future__ import annotations
 
+import logging
 import math
 
 from pyspark.ml.classification import LogisticRegression
@@ -26,6 +27,9 @@ ITERATIONS = 60
 TRAINING_DOCUMENTS = 20_000
 STEPS = 24
 STEP_SIZE = 0.7
+#: A share this far from its target counts as missed.
+CLOSE = 0.01
+log = logging.getLogger(__name__)
 
 
 def _parts(text: str) -> Column:
@@ -63,12 +67,19 @@ def domain_chances(docs: DataFrame, labelled: DataFrame, domains: list[str], wor
 
 
 def _rate(domains: list[str], steps: list[list[float]], highest: float) -> Column:
-    """A document's rate after the given gradient steps, each projected to 0 to ``highest``."""
-    rate = F.lit(1.0)
-    for step in steps:
-        push = sum((F.col(f"percent_{d}") * (g / 100) for d, g in zip(domains, step)), F.lit(0.0))
-        rate = F.greatest(F.lit(0.0), F.least(F.lit(highest), rate - push))
-    return rate
+    """A document's rate after the given gradient steps, each projected to 0 to ``highest``.
+
+    The steps are one array that each row folds, so the expression stays as small however many there are.
+    """
+    if not steps:
+        return F.lit(1.0)
+    percents = F.array(*(F.col(f"percent_{d}") for d in domains))
+
+    def after(rate: Column, step: Column) -> Column:
+        push = F.aggregate(F.zip_with(percents, step, lambda p, g: p * g / 100), F.lit(0.0), lambda x, y: x + y)
+        return F.greatest(F.lit(0.0), F.least(F.lit(highest), rate - push))
+
+    return F.aggregate(F.lit(steps), F.lit(1.0), after)
 
 
 def mix_to_targets(docs: DataFrame, labelled: DataFrame, targets: dict[str, float], workspace: Workspace,
@@ -79,7 +90,8 @@ def mix_to_targets(docs: DataFrame, labelled: DataFrame, targets: dict[str, floa
     of the tokens of the mixture. The mixture is as large as the first domain
     allows when each of its documents is used once. Documents of scarcer
     domains are used more than once; a ``highest`` rate limits that, and may
-    leave such a domain short of its target. Null and empty texts have one
+    leave such a domain short of its target, as does a domain that no document
+    belongs to. Shares that miss their targets are logged as a warning. Null and empty texts have one
     empty token; other columns are ignored, and an empty table gives no rows.
 
     Returns doc_id, tokens, percent_<domain>, rate, and copies, how often the
@@ -88,7 +100,7 @@ def mix_to_targets(docs: DataFrame, labelled: DataFrame, targets: dict[str, floa
     domains = list(targets)
     chances = workspace.store(domain_chances(docs, labelled, domains, workspace), "chances")
     percents = [f"percent_{d}" for d in domains]
-    cells = workspace.store(chances.groupBy(percents).agg(F.sum("tokens").alias("tokens")), "cells").coalesce(1)
+    cells = workspace.store(chances.groupBy(percents).agg(F.sum("tokens").alias("tokens")), "cells")
 
     def expected(steps: list[list[float]]) -> list[float]:
         rated = F.col("tokens") * _rate(domains, steps, highest) / 100
@@ -101,6 +113,9 @@ def mix_to_targets(docs: DataFrame, labelled: DataFrame, targets: dict[str, floa
     for _ in range(STEPS):
         steps.append([STEP_SIZE * (x - size * targets[d]) / max(start, 1.0) for d, x, start in zip(domains, now, at_first)])
         now = expected(steps)
+    missed = {d: round(x / sum(now), 4) for d, x in zip(domains, now) if sum(now) and abs(x / sum(now) - targets[d]) > CLOSE}
+    if missed:
+        log.warning("The documents cannot meet the target shares %s; reached: %s", targets, missed)
     rated = chances.withColumn("rate", _rate(domains, steps, highest))
     chance = F.pmod(F.xxhash64("doc_id", F.lit("copies")), F.lit(1 << 30)) / float(1 << 30)
     return rated.withColumn("copies", F.floor(F.col("rate") + chance).cast("int"))

@@ -151,12 +151,11 @@ def test_mixture_meets_targets(spark, workspace):
     assert rows.loc[rows["doc_id"] % 4 != 0, "rate"].mean() > 0.95
 
 
-def test_scarce_kinds_grow_to_their_targets(spark, tmp_path, monkeypatch):
+def test_scarce_kinds_grow_to_their_targets(spark, tmp_path):
     texts = [" ".join(random.Random(k).choices(WORDS, k=30)) + (" vile" if k % 10 == 0 else "") for k in range(600)]
     labels = spark.createDataFrame([(k, 0, int(k % 10 > 0)) for k in range(600)], "doc_id long, toxic int, quality int")
     labels.write.parquet(f"{tmp_path}/labels.parquet")
-    monkeypatch.setattr(corpus_pipeline.jobs, "MIXTURE", {"clean": 0.5, "poor": 0.5})
-    ids = [r.doc_id for r in corpus_pipeline.mix_kinds(spark, table(spark, texts), str(tmp_path)).collect()]
+    ids = [r.doc_id for r in corpus_pipeline.mix_kinds(spark, table(spark, texts), str(tmp_path), {"clean": 0.5, "poor": 0.5}).collect()]
     assert sum(k % 10 == 0 for k in ids) / len(ids) == pytest.approx(0.5, abs=0.05)
     assert len({k for k in ids if k % 10}) > 500
 
