@@ -46,6 +46,9 @@ UNKNOWN_TABLE_NAME = "未知表格"
 DELIMITERS = ["\t", ",", ";", "|"]
 DELIMITER_SAMPLE_LINES = 10
 
+# The column whose value identifies a product.
+LINK_FIELD = "商品链接"
+
 # Strict cleaner fields, by export header, in helper-column order.
 COMMISSION_FIELD = "佣金比例"
 RANGE_FIELDS = [

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from rankclean import config
 from rankclean.functions.text import contains_any, let, strip, var
-from rankclean.operators.layout import positions, unique_names
+from rankclean.operators.layout import between, positions, unique_names
 from rankclean.sources.text_grid import kept_lines
 
 COMMA = "','"
@@ -30,34 +30,28 @@ def title_sections(text: str, sheet_no: int = 0) -> str:
     ln = var("ln")
     lines = f"transform({kept_lines(text)}, {ln} -> replace({ln}, '\\uFEFF', ''))"
 
+    def skipped(e: str) -> str:
+        return f"({e} = '' OR {strip(f'replace({e}, {COMMA}, {EMPTY})')} = '')"
+
     def with_lines(lines_: str) -> str:
         i, x = var("i"), var("x")
-        def skipped(e: str) -> str:
-            return f"({e} = '' OR {strip(f'replace({e}, {COMMA}, {EMPTY})')} = '')"
         title_test = (f"transform({lines_}, {x} -> NOT {skipped(x)} AND "
                       f"{contains_any(x, config.FALLBACK_TITLE_MARKERS)} AND "
                       f"size(split({x}, ',', -1)) - 1 <= {config.FALLBACK_MAX_TITLE_COMMAS})")
 
         def with_titles(is_title: str) -> str:
             titles = f"filter({positions(lines_)}, {i} -> get({is_title}, {i}))"
-
-            def with_positions(tpos: str) -> str:
-                j, p = var("j"), var("p")
-                member = (f"(NOT {skipped(f'get({lines_}, {j})')} AND NOT get({is_title}, {j}) "
-                          f"AND instr(get({lines_}, {j}), ',') > 0)")
-                owner = (f"transform({positions(lines_)}, {j} -> CASE WHEN {member} "
-                         f"THEN size(filter({tpos}, {p} -> {p} < {j})) ELSE 0 END)")
-                return let(owner, lambda own: sections(lines_, tpos, own))
-
-            return let(titles, with_positions)
+            return let(titles, lambda tpos: sections(lines_, tpos))
 
         return let(title_test, with_titles)
 
-    def sections(lines_: str, tpos: str, owner: str) -> str:
+    def sections(lines_: str, tpos: str) -> str:
         t, k, m, c = var("t"), var("k"), var("m"), var("c")
         name = (f"substring({strip(f'split(get({lines_}, {t}), {COMMA}, -1)[0]')}, 1, "
                 f"{config.FALLBACK_NAME_LENGTH})")
-        members = f"filter({positions(lines_)}, {m} -> get({owner}, {m}) = {k} + 1)"
+        # A section's lines are those with commas up to the next title.
+        members = (f"filter({between(f'{t} + 1', f'coalesce(get({tpos}, {k} + 1), size({lines_}))')}, "
+                   f"{m} -> NOT {skipped(f'get({lines_}, {m})')} AND instr(get({lines_}, {m}), ',') > 0)")
 
         def table(mem: str) -> str:
             header = (f"filter(transform(split(get({lines_}, get({mem}, 0)), ',', -1), {c} -> {strip(c)}), "

@@ -7,8 +7,9 @@ workbook is null, a blank workbook cell is null, a blank text cell is ``''``).
 :func:`analyse_sheet` is one Spark SQL expression over such a struct, applied
 with ``transform`` over the ``sheets`` array of a file row. A file's bytes, grid
 and tables therefore stay in the row they were read in: recovery is a narrow,
-JVM-side projection with no shuffle, however many files a job covers, and the
-work per row is bounded by the size of that one file.
+JVM-side projection with no shuffle, however many files a job covers. A table's
+rows lie between its header and the next one, so each row is looked at once and
+the work grows in proportion to a file's size, however many tables it holds.
 
 The analysed sheet struct carries:
 
@@ -17,8 +18,7 @@ The analysed sheet struct carries:
 ``flags``      per row: header flag in force
 ``headers``    header row numbers in order (table ``i`` starts at ``headers[i-1]``)
 ``blocks``     one struct per header: table_no, table_name, header_row, title_row,
-               columns, n_rows (empty blocks included)
-``block_of``   per row: table_no of the data row, 0 when the row is not data
+               columns, n_rows, data_rows (empty blocks included)
 ``whole_sheet`` the whole-sheet fallback applied
 ``tables``     the sheet's final tables with their data rows
 """
@@ -30,7 +30,7 @@ from rankclean.functions.text import array_of, contains_any, let, lit, strip, va
 
 STATS = "struct<cells:array<string>,n:int,k:int,c:int,nb:int,all_null:boolean,text:string>"
 BLOCK = ("struct<table_no:int,table_name:string,header_row:bigint,title_row:bigint,"
-         "columns:array<string>,n_rows:bigint>")
+         "columns:array<string>,n_rows:bigint,data_rows:array<int>>")
 DATA_ROW = "struct<row_no:bigint,cells:array<string>>"
 TABLE = (f"struct<sheet_no:int,table_no:int,table_name:string,header_row:bigint,title_row:bigint,"
          f"columns:array<string>,n_rows:bigint,data:array<{DATA_ROW}>>")
@@ -42,6 +42,11 @@ def positions(arr: str) -> str:
             f"ELSE CAST(array() AS array<int>) END)")
 
 
+def between(first: str, after: str) -> str:
+    """The whole numbers from ``first`` up to, but without, ``after``."""
+    return f"(CASE WHEN {after} > {first} THEN sequence({first}, {after} - 1) ELSE CAST(array() AS array<int>) END)"
+
+
 # ------------------------------------------------------------- column names
 
 def unique_names(names: str) -> str:
@@ -108,76 +113,57 @@ def title_row(stats: str, header: str) -> str:
     return f"get(filter({lookback}, {j} -> {contains_any(f'get({stats}, {j}).text', config.TITLE_MARKERS)}), 0)"
 
 
-def blocks(stats: str, rows: str, width: str, headers: str) -> str:
-    """One table per header: number, name from a title line above, column names."""
-    h, i = var("h"), var("i")
-
-    def block(title: str) -> str:
-        return (f"named_struct('table_no', {i} + 1, "
-                f"'table_name', coalesce(get({stats}, {title}).text, concat('数据表_', CAST({i} + 1 AS STRING))), "
-                f"'header_row', CAST({h} AS BIGINT), 'title_row', CAST({title} AS BIGINT), "
-                f"'columns', {header_names(f'get({rows}, {h})', width)}, 'n_rows', CAST(0 AS BIGINT))")
-
-    return f"transform({headers}, ({h}, {i}) -> {let(title_row(stats, h), block)})"
-
-
-def block_rows(stats: str, flags: str, headers: str, blocks_sql: str, keep_title_rows: bool) -> str:
-    """Per row: the table_no of the nearest header above it, 0 when not a data row.
+def blocks(stats: str, rows: str, width: str, headers: str, keep_title_rows: bool) -> str:
+    """One table per header: number, name from a title line above, column names and data rows.
 
-    Rows above the first header, headers, all-null rows and (unless
-    ``keep_title_rows``) one-cell rows that supplied a table's title are not data.
+    Its data rows are those up to the next header, without all-null rows and
+    (unless ``keep_title_rows``) one-cell rows that supply a later table's title.
     """
-    b, x, i, h = var("b"), var("x"), var("i"), var("h")
-    if keep_title_rows:
-        dropped = "CAST(array() AS array<int>)"
-    else:
-        dropped = (f"filter(transform({blocks_sql}, {b} -> CASE WHEN get({stats}, CAST({b}.title_row AS INT)).nb = 1 "
-                   f"THEN CAST({b}.title_row AS INT) END), {x} -> {x} IS NOT NULL)")
-
-    def owner(drop: str) -> str:
-        first = f"get({headers}, 0)"
-        not_data = (f"({first} IS NULL OR {i} <= {first} OR get({flags}, {i}) "
-                    f"OR get({stats}, {i}).all_null OR array_contains({drop}, {i}))")
-        return (f"transform({positions(flags)}, {i} -> CASE WHEN {not_data} THEN 0 "
-                f"ELSE size(filter({headers}, {h} -> {h} < {i})) END)")
-
-    return let(dropped, owner)
-
-
-def counted(blocks_sql: str, owner: str) -> str:
-    b, x = var("b"), var("x")
-    return (f"transform({blocks_sql}, {b} -> named_struct('table_no', {b}.table_no, 'table_name', {b}.table_name, "
-            f"'header_row', {b}.header_row, 'title_row', {b}.title_row, 'columns', {b}.columns, "
-            f"'n_rows', CAST(size(filter({owner}, {x} -> {x} = {b}.table_no)) AS BIGINT)))")
+    h, i, t, j = var("h"), var("i"), var("t"), var("j")
+
+    def tables(titles: str) -> str:
+        end = f"coalesce(get({headers}, {i} + 1), size({rows}))"
+        title = f"get({titles}, {i})"
+        # Titles stand at most so many rows above their headers, so only that many of the next headers matter.
+        coming = f"slice({titles}, {i} + 2, {config.TITLE_LOOKBACK_ROWS})"
+        dropped = "false" if keep_title_rows else (
+            f"(get({stats}, {j}).nb = 1 AND exists({coming}, {t} -> {t} IS NOT NULL AND {t} = {j}))")
+        data = f"filter({between(f'{h} + 1', end)}, {j} -> NOT get({stats}, {j}).all_null AND NOT {dropped})"
+        return f"transform({headers}, ({h}, {i}) -> " + let(data, lambda data_rows: (
+            f"named_struct('table_no', {i} + 1, "
+            f"'table_name', coalesce(get({stats}, {title}).text, concat('数据表_', CAST({i} + 1 AS STRING))), "
+            f"'header_row', CAST({h} AS BIGINT), 'title_row', CAST({title} AS BIGINT), "
+            f"'columns', {header_names(f'get({rows}, {h})', width)}, "
+            f"'n_rows', CAST(size({data_rows}) AS BIGINT), 'data_rows', {data_rows})")) + ")"
+
+    x = var("h")
+    return let(f"transform({headers}, {x} -> {title_row(stats, x)})", tables)
 
 
 def whole_sheet(stats: str, rows: str, width: str, sheet_name: str) -> str:
-    """Whole-sheet fallback table and its row owners.
+    """Whole-sheet fallback table.
 
     The first row with at least three non-blank cells heads one table named
     ``<sheet>_数据表`` whose data is every later non-all-null row.
     """
-    i, x = var("i"), var("x")
+    i, j = var("i"), var("i")
     header = f"get(filter({positions(stats)}, {i} -> get({stats}, {i}).nb >= {config.WHOLE_SHEET_MIN_CELLS}), 0)"
 
     def build(hdr: str) -> str:
-        member = (f"transform({positions(stats)}, {i}2 -> CASE WHEN {hdr} IS NOT NULL AND {i}2 > {hdr} "
-                  f"AND NOT get({stats}, {i}2).all_null THEN 1 ELSE 0 END)")
-        return let(member, lambda m: (
-            f"named_struct('owner', {m}, 'table', named_struct('table_no', 1, "
-            f"'table_name', concat({sheet_name}, '_数据表'), 'header_row', CAST({hdr} AS BIGINT), "
-            f"'title_row', CAST(NULL AS BIGINT), "
+        later = between(f"coalesce({hdr} + 1, size({stats}))", f"size({stats})")
+        return let(f"filter({later}, {j} -> NOT get({stats}, {j}).all_null)", lambda data_rows: (
+            f"named_struct('table_no', 1, 'table_name', concat({sheet_name}, '_数据表'), "
+            f"'header_row', CAST({hdr} AS BIGINT), 'title_row', CAST(NULL AS BIGINT), "
             f"'columns', {header_names(f'get({rows}, coalesce({hdr}, 0))', width)}, "
-            f"'n_rows', CAST(size(filter({m}, {x} -> {x} = 1)) AS BIGINT)))"))
+            f"'n_rows', CAST(size({data_rows}) AS BIGINT), 'data_rows', {data_rows})"))
 
     return let(header, build)
 
 
-def with_data(sheet_no: str, rows: str, tables: str, owner: str) -> str:
+def with_data(sheet_no: str, rows: str, tables: str) -> str:
     """Attach data rows (row_no, cells) to each table of a sheet."""
-    t, i, j = var("t"), var("i"), var("j")
-    data = (f"transform(filter({positions(owner)}, {i} -> get({owner}, {i}) = {t}.table_no), "
-            f"{j} -> named_struct('row_no', CAST({j} AS BIGINT), 'cells', get({rows}, {j})))")
+    t, j = var("t"), var("j")
+    data = f"transform({t}.data_rows, {j} -> named_struct('row_no', CAST({j} AS BIGINT), 'cells', get({rows}, {j})))"
     return (f"transform({tables}, {t} -> named_struct('sheet_no', {sheet_no}, 'table_no', {t}.table_no, "
             f"'table_name', {t}.table_name, 'header_row', {t}.header_row, 'title_row', {t}.title_row, "
             f"'columns', {t}.columns, 'n_rows', {t}.n_rows, 'data', {data}))")
@@ -201,27 +187,22 @@ def analyse_sheet(s: str, keep_title_rows: bool = False) -> str:
         i = var("i")
         headers = f"filter({positions(flags)}, {i} -> get({flags}, {i}))"
         return let(headers, lambda hdrs: let(
-            blocks(stats, rows, width, hdrs),
-            lambda raw_blocks: let(
-                block_rows(stats, flags, hdrs, raw_blocks, keep_title_rows),
-                lambda owner: let(
-                    counted(raw_blocks, owner),
-                    lambda blks: finish(stats, strict_flags, relaxed, flags, hdrs, blks, owner)))))
-
-    def finish(stats, strict_flags, relaxed, flags, hdrs, blks, owner) -> str:
+            blocks(stats, rows, width, hdrs, keep_title_rows),
+            lambda blks: finish(stats, strict_flags, relaxed, flags, hdrs, blks)))
+
+    def finish(stats, strict_flags, relaxed, flags, hdrs, blks) -> str:
         b = var("b")
         applies = f"(size({blks}) > 0 AND forall({blks}, {b} -> {b}.n_rows = 0))"
         return let(applies, lambda ws_applies: let(
-            whole_sheet(stats, rows, width, f"{s}.sheet"),
+            f"CASE WHEN {ws_applies} THEN {whole_sheet(stats, rows, width, f'{s}.sheet')} END",
             lambda ws: let(
-                f"CASE WHEN {ws_applies} THEN (CASE WHEN {ws}.table.n_rows > 0 THEN array({ws}.table) "
+                f"CASE WHEN {ws_applies} THEN (CASE WHEN {ws}.n_rows > 0 THEN array({ws}) "
                 f"ELSE CAST(array() AS array<{BLOCK}>) END) ELSE {blks} END",
                 lambda final: (
                     f"named_struct('sheet_no', {s}.sheet_no, 'sheet', {s}.sheet, 'width', {width}, "
                     f"'rows', {rows}, 'strict', {strict_flags}, 'relaxed', {relaxed}, 'flags', {flags}, "
-                    f"'headers', {hdrs}, 'blocks', {blks}, 'block_of', {owner}, "
-                    f"'whole_sheet', {ws_applies}, "
-                    f"'tables', {with_data(f'{s}.sheet_no', rows, final, f'CASE WHEN {ws_applies} THEN {ws}.owner ELSE {owner} END')})"))))
+                    f"'headers', {hdrs}, 'blocks', {blks}, 'whole_sheet', {ws_applies}, "
+                    f"'tables', {with_data(f'{s}.sheet_no', rows, final)})"))))
 
     stats = f"transform({rows}, {r} -> {row_stats(r)})"
     return let(stats, with_stats)

@@ -151,13 +151,10 @@ def detect_headers_relaxed(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def segment_tables(spark: SparkSession, base_dir: str, keep_title_rows: bool = False) -> DataFrame:
     """Data rows of every header block, with their table and header row."""
-    a = analysed(spark, base_dir, keep_title_rows)
-    i = var("i")
-    owned = (f"transform(filter({layout.positions('s.block_of')}, {i} -> get(s.block_of, {i}) > 0), "
-             f"{i} -> named_struct('table_no', get(s.block_of, {i}), 'row_no', CAST({i} AS BIGINT), "
-             f"'header_row_no', CAST(get(s.headers, get(s.block_of, {i}) - 1) AS BIGINT)))")
-    rows = unnest(_sheets(a), F.expr(owned), "r", ["file_id", F.col("s.sheet_no").alias("sheet_no")])
-    return rows.select("file_id", "sheet_no", "r.table_no", "r.row_no", "r.header_row_no")
+    blocks = _blocks(analysed(spark, base_dir, keep_title_rows))
+    return unnest(blocks, F.col("b.data_rows").cast("array<bigint>"), "row_no", [
+        "file_id", "sheet_no", F.col("b.table_no").alias("table_no"), F.col("b.header_row").alias("header_row_no")]).select(
+        "file_id", "sheet_no", "table_no", "row_no", "header_row_no")
 
 
 def _blocks(a: DataFrame) -> DataFrame:
