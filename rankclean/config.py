@@ -100,8 +100,8 @@ UNION_SOURCE_COLUMN = "文件来源"
 WORKBOOK_SUFFIXES = [".xlsx", ".xls"]
 LEGACY_WORKBOOK_SUFFIX = ".xls"
 
-# Charsets tried, in order, on the whole content of a text file.
-CHARSETS = ["utf-8-bom", "utf-8", "gbk", "gb18030"]
+# Charsets tried, in order, on the whole content of an uploaded file, unless the caller names others.
+UPLOAD_CHARSETS = ["utf-8", "gb18030", "utf-16"]
 LOSSY_CHARSET = "utf-8-lossy"
 
 # Manifest error codes.

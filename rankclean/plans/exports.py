@@ -289,7 +289,7 @@ def _shorten(value: str, limit: int = 20, keep: int = 17) -> str:
             f"ELSE {value} END")
 
 
-def _number_text(value: str) -> str:
+def number_text(value: str) -> str:
     """A double in shortest decimal form: no exponent, and integral values without a point."""
     text = f"CAST({value} AS STRING)"
     plain = f"regexp_replace(format_number(try_cast({text} AS DECIMAL(38,18)), '0.##################'), '[.]$', '')"
@@ -318,7 +318,7 @@ def preview_rows(spark: SparkSession, base_dir: str, n: int = 5, m: int = 8) ->
     h = var("h")
     names = f"concat(names, {extract.helper_names('columns')})"
     values = (f"concat(r.cells, transform({extract.helper_names('columns')}, "
-              f"{h} -> {_number_text(f'try_element_at(helpers, {h})')}))")
+              f"{h} -> {number_text(f'try_element_at(helpers, {h})')}))")
     shown = unnest(rows, F.slice(F.arrays_zip(F.expr(names).alias("name"), F.expr(values).alias("value")), 1, m),
                    "c", ["file_id", F.col("r.row_no").alias("row_no")], pos="column_no")
     return shown.select("file_id", "row_no", "column_no", F.col("c.name").alias("column_name"),

@@ -149,7 +149,29 @@ def with_decoded(files: DataFrame, content: Column | None = None) -> DataFrame:
     }).drop("_utf8", "_bom", "_legacy")
 
 
-def decode_files(files: DataFrame) -> DataFrame:
-    """Text exports decoded with the first charset that reads the whole file."""
+def decode_first(content: bytes, charsets: list[str]) -> tuple[str | None, str | None]:
+    """The first of ``charsets`` that decodes all of ``content``, and the text without byte-order mark; nulls if none does."""
+    for charset in charsets:
+        try:
+            return charset, content.decode(charset).removeprefix("\ufeff")
+        except UnicodeDecodeError:
+            continue
+    return None, None
+
+
+def decode_files(files: DataFrame, charsets: list[str] | None = None) -> DataFrame:
+    """Text exports decoded with the first charset that reads the whole file.
+
+    With ``charsets`` these are tried, in order, and a file that none of them
+    reads has neither charset nor text. By default UTF-8, GBK and GB18030 are
+    tried, and other files are read as UTF-8 with marks for bad bytes (``lossy``).
+    """
     text_files = with_kind(files).where(F.col("kind") == "text")
-    return with_decoded(text_files).select("file_id", "charset", "lossy", "text")
+    if charsets is None:
+        return with_decoded(text_files).select("file_id", "charset", "lossy", "text")
+
+    @F.pandas_udf("charset string, text string")
+    def decode(content: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame([decode_first(b, charsets) for b in content], columns=["charset", "text"])
+
+    return text_files.select("file_id", decode("content").alias("d")).select("file_id", "d.charset", F.lit(False).alias("lossy"), "d.text")

@@ -5,7 +5,7 @@ from pathlib import Path
 
 from pyspark.sql import functions as F
 
-from rankclean.plans.exports import _number_text
+from rankclean.plans.exports import number_text
 from rankclean.sinks.writers import write_file_csvs
 from rankclean.sources.plain_csv import csv_cells
 
@@ -30,5 +30,5 @@ def test_bundle_keeps_line_order_and_files_apart(spark, tmp_path):
 def test_numbers_print_without_exponents(spark):
     values = [0.0005, -1.5e-7, 12345678.25, 3.0, 0.25, 1e16, None]
     df = spark.createDataFrame([(v,) for v in values], "v double").coalesce(1)
-    assert [r[0] for r in df.select(F.expr(_number_text("v"))).collect()] == [
+    assert [r[0] for r in df.select(F.expr(number_text("v"))).collect()] == [
         "0.0005", "-0.00000015", "12345678.25", "3", "0.25", "10000000000000000", None]
