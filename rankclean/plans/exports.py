@@ -15,7 +15,7 @@ from rankclean import config
 from rankclean.functions.arrays import keep_where, unnest
 from rankclean.functions.text import let, lit, strip, var
 from rankclean.operators import canonical, extract, layout, profile
-from rankclean.operators.layout import unique_names
+from rankclean.session import new_run_dir
 from rankclean.sources import files as sources
 from rankclean.sources import plain_csv
 from rankclean.sources.files import read_table
@@ -29,6 +29,13 @@ def analysed(spark: SparkSession, base_dir: str, keep_title_rows: bool = False)
     return extract.analyse_exports(export_files(spark, base_dir), keep_title_rows)
 
 
+def analysed_files(spark: SparkSession, files: DataFrame) -> DataFrame:
+    """Status and main table of every file, stored, for jobs that read them more than once."""
+    path = f"{new_run_dir(spark, 'analysed')}/files"
+    extract.outcomes(extract.analyse_exports(files)).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def field_renames(spark: SparkSession, base_dir: str) -> dict[str, str]:
     rules = canonical.load_field_rules(read_table(spark, base_dir, "field_rules"))
     return canonical.header_renames(rules)
@@ -335,35 +342,17 @@ def before_after(spark: SparkSession, base_dir: str, n: int = 5) -> DataFrame:
 
 
 def union_with_source(spark: SparkSession, base_dir: str, columns: list[str] | None = None) -> DataFrame:
-    """All cleaned main tables unioned by column name, null where absent, with their source.
-
-    The wide schema is ``columns`` when given; otherwise the distinct column
-    names are gathered once (a bounded set: names, not rows), ordered by first
-    appearance.
-    """
-    a = analysed(spark, base_dir)
-    renames = field_renames(spark, base_dir)
-    records = extract.clean_records(a, renames)
-    if columns is None:
-        columns = _distinct_names(a, renames)
-    wide = [F.expr(f"try_element_at(fields, {lit(c)})").alias(c) for c in columns if not c.endswith(
-        config.HELPER_SUFFIX)]
-    helpers = [F.expr(f"try_element_at(helpers, {lit(c)})").alias(c) for c in columns if c.endswith(
-        config.HELPER_SUFFIX)]
-    return records.select("file_id", "row_no", *wide, *helpers,
-                          sources.base_name(F.col("path")).alias(config.UNION_SOURCE_COLUMN))
-
-
-def _distinct_names(a: DataFrame, renames: dict[str, str]) -> list[str]:
-    """Column names of all main tables (helpers included), by first appearance.
+    """All cleaned main tables as one table, each row with the name of its source file.
 
-    Every row of a table has the same names, so one row per file suffices.
+    With ``columns`` (fields and helpers) each of them is a column, null where a
+    table lacks it. Otherwise ``fields`` and ``helpers`` map the column names to
+    values. Exports bring ever new headers, some of which differ only in case, so no fixed
+    list of columns holds them all.
     """
-    names = F.concat(F.expr(extract.renamed_columns("main.columns", renames)),
-                     F.expr(extract.helper_names("main.columns")))
-    keys = unnest(keep_where(a, F.col("main").isNotNull()), names, "name", ["file_id"], pos="pos")
-    first = keys.groupBy("name").agg(F.min(F.struct("file_id", "pos")).alias("at"))
-    return [r.name for r in first.orderBy("at").select("name").collect()]
+    records = extract.clean_records(analysed(spark, base_dir), field_renames(spark, base_dir))
+    values = ["fields", "helpers"] if columns is None else [
+        F.expr(f"try_element_at({'helpers' if c.endswith(config.HELPER_SUFFIX) else 'fields'}, {lit(c)})").alias(c) for c in columns]
+    return records.select("file_id", "row_no", *values, sources.base_name(F.col("path")).alias(config.UNION_SOURCE_COLUMN))
 
 
 def quality_score(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -373,7 +362,8 @@ def quality_score(spark: SparkSession, base_dir: str) -> DataFrame:
     parse_rate: share of non-blank helper-field values that parsed to a number;
     score = 100 x the mean of the two (a failed file scores 0).
     """
-    records = clean_exports(spark, base_dir)
+    stored = analysed_files(spark, export_files(spark, base_dir))
+    records = extract.clean_records(stored, field_renames(spark, base_dir))
     per_row = records.select(
         "file_id",
         F.expr("size(filter(map_values(fields), v -> v IS NOT NULL AND " + strip("v") + " != ''))").alias("filled"),
@@ -386,8 +376,7 @@ def quality_score(spark: SparkSession, base_dir: str) -> DataFrame:
     per_file = per_row.groupBy("file_id").agg(
         F.sum("filled").alias("filled"), F.sum("cells").alias("cells"),
         F.sum("parsed").alias("parsed"), F.sum("parsable").alias("parsable"))
-    manifest = batch_manifest(spark, base_dir)
-    scored = manifest.join(per_file, "file_id", "left").select(
+    scored = extract.manifest(stored).join(per_file, "file_id", "left").select(
         "file_id", "path", "status", "n_rows",
         F.try_divide(F.col("filled").cast("double"), F.col("cells")).alias("completeness"),
         F.try_divide(F.col("parsed").cast("double"), F.col("parsable")).alias("parse_rate"))

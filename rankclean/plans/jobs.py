@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from rankclean import config
 from rankclean.functions.arrays import unnest
-from rankclean.operators import canonical, clean, extract, profile
+from rankclean.operators import canonical, clean, extract, profile, recover
 from rankclean.plans import deliver, exports, ranking
 from rankclean.session import new_run_dir
 from rankclean.sinks import writers
@@ -58,7 +58,7 @@ def batch_clean_exports(spark: SparkSession, base_dir: str, pattern: str = "*.cs
     out = out_dir or new_run_dir(spark, "batch_clean_exports")
     files = exports.export_files(spark, base_dir)
     file_inventory(files, pattern)
-    analysed = deliver.analysed_files(spark, files.where(base_name(F.col("path")).rlike(glob_to_regex(pattern))))
+    analysed = exports.analysed_files(spark, files.where(base_name(F.col("path")).rlike(glob_to_regex(pattern))))
     deliver.write_tables(analysed, exports.field_renames(spark, base_dir), NamedOutputs(spark, f"{out}/files"))
     writers.write_parquet(exports.batch_summary_of(analysed), f"{out}/summary")
     writers.write_parquet(extract.manifest(analysed), f"{out}/manifest")
@@ -183,6 +183,12 @@ def cast_declared_types(spark: SparkSession, base_dir: str) -> DataFrame:
     return ordered_canonical(canonical.cast_declared_types(renamed, rules), rules)
 
 
+def recover_product_values(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Crawled products with every value read in whatever known format it came."""
+    rules = _rules(spark, base_dir)
+    return ordered_canonical(recover.recover_values(_snapshots(spark, base_dir), rules), rules)
+
+
 def check_required_fields(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Part the renamed product rows into valid ones and a quarantine with each row's violations.
 

@@ -16,7 +16,6 @@ from rankclean.functions.arrays import keep_where, unnest
 from rankclean.functions.text import is_blank, lit, strip
 from rankclean.operators import extract
 from rankclean.plans import exports
-from rankclean.plans.deliver import analysed_files
 from rankclean.sources.files import read_table
 
 
@@ -56,7 +55,7 @@ def merge_products(files: DataFrame, renames: dict[str, str]) -> DataFrame:
     holds the numbers read from just these values. No order of merging the files
     changes the result. ``n_files``, ``first_seen`` and ``last_seen`` tell which files list the product.
     """
-    main = analysed_files(files.sparkSession, files).where(extract.is_clean())       # stored, as it is read twice
+    main = exports.analysed_files(files.sparkSession, files).where(extract.is_clean())       # stored, as it is read twice
     tables = main.select("file_id", "modified", F.col("main.columns").alias("columns"), F.col("main.data").alias("data"),
                          F.expr(extract.renamed_columns("main.columns", renames)).alias("renamed"))
     rows = unnest(tables, "data", "row", ["file_id", "modified", "columns", "renamed"])
