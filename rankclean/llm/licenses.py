@@ -43,6 +43,16 @@ RESTRICTIONS = {
     "cc0": 0.05, "mit": 0.1, "bsd": 0.1, "apache-2": 0.15, "mpl": 0.4, "cc-by-sa": 0.5, "lgpl": 0.5,
     "gpl": 0.7, "agpl": 0.8, "cc-by-nd": 0.9, "cc-by-nc": 0.95,
 }
+#: Further licence identifiers, without version, in lower case.
+OTHER_LICENSES = {
+    "0bsd", "afl", "apache", "apsl", "artistic", "blueoak", "boost", "bsl", "busl", "cc-by", "cddl", "cecill", "cecill-b", "cecill-c",
+    "cpal", "cpl", "ecl", "elastic", "epl", "eupl", "fsfap", "ftl", "gfdl", "hpnd", "ijg", "intel", "ipl", "isc", "libpng", "lppl", "ms-pl",
+    "ms-rl", "mulanpsl", "ncsa", "odbl", "ofl", "openssl", "osl", "php", "postgresql", "psf", "python", "qpl", "ruby", "sleepycat", "sspl",
+    "unicode", "unlicense", "upl", "vim", "w3c", "wtfpl", "x11", "zlib", "zpl",
+}
+#: What identifiers of other licences begin with, and what marks the names of exceptions.
+OWN_LICENSE = "licenseref-"
+EXCEPTIONS = ("exception", "syscall-note")
 UNKNOWN_RESTRICTION = 0.6
 #: An exception ("with") takes this share off a licence's restriction.
 EXCEPTION_RELIEF = 0.5
@@ -53,6 +63,7 @@ TO_WORDS = bytes(b + 32 if 65 <= b <= 90 else b if 48 <= b <= 57 or 97 <= b <= 1
                  for b in range(256))
 WORD = re.compile(rb"[0-9A-Za-z\x80-\xff]+")
 TOKEN = re.compile(r"[ \t]*([()]|[A-Za-z0-9][A-Za-z0-9.+-]*)")
+SEPARATOR = re.compile(r"[ \t:=]*")
 FINDINGS = ("doc_id long, n_words long, n_base long, first_word long, last_word long, base_labels string, "
             "labels string, score double, expressions array<string>")
 
@@ -64,29 +75,42 @@ def license_label(identifier: str) -> str:
                key=len, default=name)
 
 
-def _tokens(text: str) -> list[str]:
-    """The expression that ``text`` begins with, up to where it stops being one."""
-    out, at, depth, wants_name = [], 0, 0, True
-    while found := TOKEN.match(text, at):
+def is_known(identifier: str, is_exception: bool = False) -> bool:
+    """Whether a name in an expression is a licence's, or an exception's, and no word of the text that goes on."""
+    name = identifier.lower()
+    if is_exception:
+        return any(mark in name for mark in EXCEPTIONS)
+    family = re.sub(r"-v?[0-9].*$", "", name)
+    return license_label(name) in RESTRICTIONS or family in OTHER_LICENSES or name.startswith(OWN_LICENSE)
+
+
+def _tokens(text: str, at: int = 0, end: int | None = None) -> list[str]:
+    """The expression that ``text`` holds from ``at`` on, up to where it stops being one."""
+    out, depth, wants_name, end = [], 0, True, len(text) if end is None else end
+    while found := TOKEN.match(text, at, end):
         token = found[1]
-        if wants_name != (token == "(" or token.lower() not in PRECEDENCE and token != ")") or token == ")" and not depth:
+        is_name = token.lower() not in PRECEDENCE and token not in "()"
+        if wants_name != (token == "(" or is_name) or token == ")" and not depth:
+            break
+        if is_name and not is_known(token.rstrip("."), bool(out) and out[-1].lower() == "with"):
             break
         depth += (token == "(") - (token == ")")
         wants_name = token == "(" or token.lower() in PRECEDENCE
-        out.append(token)
+        out.append(token.rstrip("."))
         at = found.end()
     while out and (out[-1] == "(" or out[-1].lower() in PRECEDENCE):
         out.pop()
     return out
 
 
-def evaluate_expression(text: str) -> tuple[str, set[str], float] | None:
-    """The licence expression that ``text`` begins with, its labels and its restriction; None if there is none.
+def evaluate_expression(text: str, at: int = 0, end: int | None = None) -> tuple[str, set[str], float] | None:
+    """The licence expression that ``text`` holds from ``at`` on, its labels and its restriction; None if there is none.
 
     "or" leaves the choice of the freer side, "and" binds to both, and "with"
     names an exception. A missing closing bracket is taken as set at the end.
+    The expression ends before the first name of no known licence; other licences' names begin with ``LicenseRef-``.
     """
-    tokens = _tokens(text)
+    tokens = _tokens(text, at, end)
     values: list[tuple[set[str], float]] = []
     operators: list[str] = []
 
@@ -135,12 +159,18 @@ def find_licenses(text: str | None, automaton: ahocorasick.Automaton) -> tuple:
     words = raw.translate(TO_WORDS).split()
     line = f" {b' '.join(words).decode('utf-8', 'surrogatepass')} "
     places, base, labels, expressions, score = [], set(), set(), [], 0.0
+    at = counted = 0
+    plain, word_ends = None, []
     for end, phrase in automaton.iter(line):
-        at = line.count(" ", 0, end - len(phrase) - 1)
+        start = end - len(phrase) - 1
+        # Words are counted from one phrase to the next, which may begin a little before it.
+        at += line.count(" ", counted, start) if start >= counted else -line.count(" ", start, counted)
+        counted = start
         if phrase == TAG:
-            starts = [m.end() for m in WORD.finditer(raw)][at + 2]
-            rest = raw[starts:].split(b"\n", 1)[0].decode("utf-8", "replace").lstrip(" \t:=")
-            if found := evaluate_expression(rest):
+            if plain is None:
+                plain, word_ends = raw.decode("latin-1"), [m.end() for m in WORD.finditer(raw)]
+            begin = SEPARATOR.match(plain, word_ends[at + 2]).end()
+            if found := evaluate_expression(plain, begin):
                 expressions.append(found[0])
                 labels |= found[1]
                 score = max(score, found[2])

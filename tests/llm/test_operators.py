@@ -123,11 +123,12 @@ def test_license_places_labels_and_expressions(spark):
 
 @pytest.mark.parametrize("text, labels, restriction", [
     ("MIT OR GPL-3.0-only AND CC-BY-NC-4.0", {"mit", "gpl", "cc-by-nc"}, 0.1),
-    ("(MIT OR GPL-2.0-or-later) AND Apache-2.0 and so on", {"mit", "gpl", "apache-2", "so"}, 0.6),
-    ("MIT AND", {"mit"}, 0.1), ("(MIT", {"mit"}, 0.1)])
+    ("(MIT OR GPL-2.0-or-later) AND Apache-2.0 and so on", {"mit", "gpl", "apache-2"}, 0.15),
+    ("MIT and see the file", {"mit"}, 0.1), ("ISC OR LicenseRef-Own.", {"isc", "licenseref-own"}, 0.6),
+    ("GPL-2.0 WITH Classpath-exception-2.0 with it", {"gpl"}, 0.35), ("MIT AND", {"mit"}, 0.1), ("(MIT", {"mit"}, 0.1)])
 def test_license_expressions(text, labels, restriction):
     assert licenses.evaluate_expression(text)[1:] == (labels, restriction)
-    assert licenses.evaluate_expression(")") is None
+    assert licenses.evaluate_expression(")") is None and licenses.evaluate_expression("see the file") is None
 
 
 def test_quality_tells_held_out_repetition_apart(spark):
