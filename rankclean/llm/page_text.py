@@ -24,8 +24,11 @@ TRAINING_PAGES = 500
 #: Elements without readable text; they go with all that they hold, which is nothing if they end in their own tag.
 UNREAD = "script|style|noscript|template|svg|textarea|select|button|iframe|object|title"
 VALUE = r"=\s*\"[^\"]*\"|=\s*'[^']*'|=[^\s>]*"
-MARKUP = re.compile(rf"<!--.*?(?:-->|$)|<(?P<unread>{UNREAD})\b(?:{VALUE}|(?P<ended>/(?=>))|[^>])*+>(?(ended)|.*?(?:</(?P=unread)\s*>|$))"
-                    r"|<(?P<close>/?)(?P<tag>[a-zA-Z][a-zA-Z0-9]*)(?P<rest>(?:\"[^\"]*\"|'[^']*'|[^>\"'])*)>|<[!?/][^>]*>", re.S | re.I)
+#: Each form either ends within the page or takes what is left of it, so no part of a page is searched again and again.
+MARKUP = re.compile(
+    rf"<!--(?:.*?-->|(?P<open_comment>.*))"
+    rf"|<(?P<unread>{UNREAD})\b(?:{VALUE}|(?P<ended>/(?=>))|[^>])*+>(?(ended)|(?:.*?</(?P=unread)\s*+>|(?P<open_element>.*)))"
+    r"|<(?P<close>/?)(?P<tag>[a-zA-Z][a-zA-Z0-9]*+)(?P<rest>(?:(?:\"[^\"]*+\"|'[^']*+'|[^>\"'])*+(?=>))|[^>]*+)>|<[!?/][^>]*+>", re.S | re.I)
 #: Elements that run inside a line of text and make no block of their own.
 INLINE = set("a abbr b bdi bdo big br cite code del dfn em font i img input ins kbd label mark q s samp small span strong "
              "strike sub sup time tt u var wbr meta link".split())
@@ -61,7 +64,11 @@ class Node:
 def parse_page(page: str) -> list[Node]:
     """The block elements of a page in document order; the first is the page itself. Unclosed elements are closed as browsers do."""
     nodes, stack, order, run, in_link = [Node("page", -1, 0, [])], [0], 0, None, False
-    node = nodes[0]
+    node, opened = nodes[0], Counter()
+
+    def close_to(depth: int) -> None:
+        while len(stack) > depth:
+            opened[nodes[stack.pop()].tag] -= 1
 
     def open_node(tag: str, names: list[str], answer: str | None) -> Node:
         parent = stack[-1]
@@ -79,7 +86,7 @@ def parse_page(page: str) -> list[Node]:
                 if text.isspace():
                     return
                 if node.tag == "head":
-                    stack.pop()
+                    close_to(len(stack) - 1)
                 node = open_node(BARE, [], None)
             run, order = [], order + 1
             node.texts.append((order, run))
@@ -90,28 +97,31 @@ def parse_page(page: str) -> list[Node]:
         node.linked += size * in_link
         node.commas += text.count(",")
 
-    at = 0
-    for mark in MARKUP.finditer(page):
+    at, last = 0, page.rfind(">") + 1       # nothing behind the last ">" is markup
+    for mark in MARKUP.finditer(page, 0, last):
         add(page[at:mark.start()])
         at = mark.end()
+        if mark["open_comment"] is not None or mark["open_element"] is not None:
+            at = len(page)
         tag = (mark["tag"] or "").lower()
         if tag in INLINE:
             in_link = not mark["close"] if tag == "a" else in_link
             if tag == "br":
                 add(" ")
         elif tag and mark["close"]:
-            if (depth := next((k for k in range(len(stack) - 1, 0, -1) if nodes[stack[k]].tag == tag), 0)):
-                del stack[depth:]
+            if opened[tag]:
+                close_to(next(k for k in range(len(stack) - 1, 0, -1) if nodes[stack[k]].tag == tag))
             run, in_link = None, False
         elif tag:
             while (open_tag := nodes[stack[-1]].tag) in ENDED_BY and (ENDED_BY[open_tag] is None or tag in ENDED_BY[open_tag]):
-                stack.pop()
+                close_to(len(stack) - 1)
             names = [name for found in NAMES.findall(mark["rest"]) for name in re.split(r"[^a-z]+", "".join(found).lower()) if name]
             answer = ANSWER.search(mark["rest"])
             open_node(tag, names, answer and answer[1])
             run, in_link = None, False
             if not mark["rest"].endswith("/") and tag not in ("hr", "source", "col"):
                 stack.append(len(nodes) - 1)
+                opened[tag] += 1
     add(page[at:])
     for node in reversed(nodes[1:]):
         above = nodes[node.parent]
