@@ -29,6 +29,8 @@ FACTORS = np.random.default_rng(7).integers(1, 1 << 63, 2 * HALVES * HASHES, dty
 FAMILY_PERCENT = 25
 #: Members of a family on either side of one comparison task, about.
 BLOCK = 500
+#: Buckets of the filter that keeps most documents without candidates from being shuffled; so many numbers are broadcast at most.
+FILTER_BUCKETS = 1 << 20
 SETS = "doc_id long, n_shingles long, set_key string, left array<long>, right array<long>"
 
 
@@ -138,6 +140,17 @@ def _shared_halves(same: DataFrame) -> DataFrame:
         of(F.col("i") < HALVES).alias("left"), of(F.col("i") >= HALVES).alias("right"))
 
 
+def texts_of(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """doc_id and text of the documents in ``ids`` (doc_id).
+
+    The ids' hash buckets, a table of bounded size, go to every task. So nearly
+    all texts that are not asked for are left out before the join shuffles them.
+    """
+    bucket = F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_BUCKETS)).alias("bucket")
+    maybe = docs.select("doc_id", "text", bucket).join(F.broadcast(ids.select(bucket).distinct()), "bucket", "left_semi")
+    return maybe.drop("bucket").join(ids, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+
+
 def near_duplicate_groups(docs: DataFrame, workspace: Workspace, words: int = 5, percent: int = 80) -> DataFrame:
     """Group the documents of ``docs`` (doc_id, text) that near-duplicate links connect.
 
@@ -160,9 +173,7 @@ def near_duplicate_groups(docs: DataFrame, workspace: Workspace, words: int = 5,
     # In each table's bucket, every member meets the smallest one.
     spokes = workspace.store(keys.join(shared.select("key", "a"), "key").where("rep > a")
                              .select("a", F.col("rep").alias("b")).distinct(), "spokes")
-    texts = workspace.store(docs.select("doc_id", "text").join(
-        spokes.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "doc_id", "left_semi")
-        .dropDuplicates(["doc_id"]), "texts")
+    texts = workspace.store(texts_of(docs, spokes.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()), "texts")
     tried = workspace.store(compared(spokes, texts, words), "tried")
     close = tried.where(f"100 * shared >= {percent} * total").select("a", "b")
     groups = connected_components(close, workspace, "first")
