@@ -27,6 +27,11 @@ def line_words(line: str) -> Column:
     return F.array_remove(F.array_distinct(F.transform(F.split(text, " "), lambda word: F.hash(word))), F.hash(F.lit("")))
 
 
+def text_version(text: str) -> Column:
+    """A hash that tells texts with the same document id apart, from 0 to 2^31 - 1."""
+    return F.hash(text).bitwiseAND(F.lit((1 << 31) - 1))
+
+
 def _bucket(word: Column) -> Column:
     return word.bitwiseAND(F.lit(FREQUENCY_BUCKETS - 1))
 
@@ -85,18 +90,20 @@ def _similar(pairs: DataFrame, lines: DataFrame, percent: int, workspace: Worksp
 
 
 def repeated_lines(docs: DataFrame, workspace: Workspace, percent: int = 80, min_words: int = 1) -> DataFrame:
-    """The lines of ``docs`` (doc_id, text) that are similar to an earlier one, as rows (doc_id, line_no).
+    """The lines of ``docs`` (doc_id, text) that are similar to an earlier one, as rows (doc_id, version, line_no).
 
     Lines are compared as sets of lower-case words; two are similar if they
     have ``percent`` of their union in common. Words are told apart by a 32-bit
     hash, so two different ones count as the same once in 4 billion cases. Earlier
-    means a smaller doc_id, then a smaller line number. Words end at blanks, so a line of a script
+    means a smaller doc_id, then a smaller line number. ``version`` tells texts with the same id apart. Words end at blanks, so a line of a script
     without blanks is one word. Lines of fewer than ``min_words`` different words are never removed;
     by default these are the blank ones.
     """
+    # One number orders the lines of a text and keeps them apart from those of another text with its id.
+    at = (F.shiftleft(F.col("version").cast("long"), 32) + F.col("line_no")).alias("at")
     lines = workspace.store(
-        docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-        .select(F.struct("doc_id", "line_no").alias("place"), line_words("line").alias("words")), "lines")
+        docs.select("doc_id", text_version("text").alias("version"), F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
+        .select(F.struct("doc_id", at).alias("place"), line_words("line").alias("words")), "lines")
     lines = lines.where(F.size("words") >= min_words)
     keyed = lines.select("place", F.size("words").alias("size"), _bitmap("words").alias("bitmap"),
                          rarest_first("words", rarity_classes(lines)).alias("words"))
@@ -127,20 +134,24 @@ def repeated_lines(docs: DataFrame, workspace: Workspace, percent: int = 80, min
     firsts = sets.select("set_key", F.col("place").alias("first")).join(
         gone.withColumnRenamed("place", "first"), "first", "left")
     return (keyed.select("set_key", "place").join(firsts, "set_key").where("similar or place > first")
-            .select("place.doc_id", "place.line_no").distinct())
+            .select("place.doc_id", F.shiftright("place.at", 32).cast("int").alias("version"),
+                    F.col("place.at").bitwiseAND(F.lit((1 << 32) - 1)).cast("int").alias("line_no")).distinct())
 
 
 def drop_repeated_lines(docs: DataFrame, workspace: Workspace, percent: int = 80, min_words: int = 1) -> DataFrame:
     """``docs`` without the lines that ``repeated_lines`` finds; all other lines and columns stay as they are.
 
     Adds n_lines and n_removed. A null text stays null and has no lines.
-    Repeated document ids count as one document. Documents that lose all
-    lines stay, with an empty text.
+    Rows with the same id and text count as one document; rows with the same id and different texts
+    are compared like any others. Documents that lose all lines stay, with an empty text.
     """
-    gone = repeated_lines(docs, workspace, percent, min_words).groupBy("doc_id").agg(F.collect_set("line_no").alias("_gone"))
-    lines = F.split("text", "\n")
-    kept = F.filter(lines, lambda line, at: ~F.array_contains("_gone", at))
-    return docs.join(gone, "doc_id", "left").withColumns({
-        "n_lines": F.when(F.col("text").isNull(), 0).otherwise(F.size(lines)),
-        "n_removed": F.when(F.col("_gone").isNull(), 0).otherwise(F.size("_gone")),
-        "text": F.when(F.col("_gone").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))}).drop("_gone")
+    gone = repeated_lines(docs, workspace, percent, min_words).groupBy("doc_id", "version").agg(
+        F.collect_set("line_no").alias("gone")).alias("found")
+    same = (F.col("docs.doc_id") == F.col("found.doc_id")) & (text_version("docs.text") == F.col("found.version"))
+    text, found = F.col("docs.text"), F.col("found.gone")
+    lines = F.split(text, "\n")
+    kept = F.filter(lines, lambda line, at: ~F.array_contains(found, at))
+    changed = {"text": F.when(found.isNull(), text).otherwise(F.array_join(kept, "\n"))}
+    counts = {"n_lines": F.when(text.isNull(), 0).otherwise(F.size(lines)), "n_removed": F.when(found.isNull(), 0).otherwise(F.size(found))}
+    columns = [changed.get(c, F.col(f"docs.`{c}`")).alias(c) for c in docs.columns if c not in counts]
+    return docs.alias("docs").join(gone, same, "left").select(*columns, *(count.alias(name) for name, count in counts.items()))

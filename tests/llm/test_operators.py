@@ -75,7 +75,7 @@ def test_repeated_lines_equal_brute_force(spark, workspace):
     places = [(i, n, set(line.lower().split())) for i, d in enumerate(docs) if d for n, line in enumerate(d.split("\n"))]
     places = [p for p in places if p[2]]
     expected = {(i, n) for k, (i, n, x) in enumerate(places) if any(100 * len(x & y) >= 80 * len(x | y) for _, _, y in places[:k])}
-    assert expected and {tuple(r) for r in line_dedup.repeated_lines(table(spark, docs), workspace).collect()} == expected
+    assert expected and {(r.doc_id, r.line_no) for r in line_dedup.repeated_lines(table(spark, docs), workspace).collect()} == expected
     cleaned = line_dedup.drop_repeated_lines(table(spark, docs), workspace.__class__(spark, "tests")).orderBy("doc_id").collect()
     assert cleaned[0].text is None and cleaned[1].text == "" and cleaned[2].text == "   \none\na b"
     assert sum(r.n_removed for r in cleaned) == len(expected)
@@ -213,3 +213,13 @@ def test_empty_tables(spark, workspace):
     assert mixing.mix_to_targets(docs, labelled, {"a": 1.0}, workspace.__class__(spark, "tests")).count() == 0
     vectors = spark.createDataFrame([], "vec_id long, embedding array<double>")
     assert pivot_search.largest_products(vectors).count() == collision_search.nearest_vectors(vectors).count() == 0
+
+
+def test_texts_with_the_same_id_keep_their_own_lines(spark, workspace):
+    rows = [(1, "a b c\nonly here", 7), (1, "d e f\na b c", 8), (1, "a b c\nonly here", 9), (2, "only here\nnew words\nd e f", 1), (2, None, 2)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, _gone int")
+    found = line_dedup.drop_repeated_lines(docs, workspace.__class__(spark, "same_ids"))
+    texts = {r._gone: r.text for r in found.collect()}
+    assert found.columns == ["doc_id", "text", "_gone", "n_lines", "n_removed"]
+    assert texts[7] == texts[9] and texts[1] == "new words" and texts[2] is None
+    assert sorted(line for k in (7, 8) for line in texts[k].split("\n") if line) == ["a b c", "d e f", "only here"]
