@@ -19,6 +19,7 @@ from rankclean.session import new_run_dir
 from rankclean.sources import files as sources
 from rankclean.sources import plain_csv
 from rankclean.sources.files import read_table
+from rankclean.sources.workbooks import workbook_rows
 
 
 def export_files(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -106,29 +107,25 @@ def _sheet_rows(a: DataFrame, **per_row: str) -> DataFrame:
 
 def scan_workbook_grid(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every present row of every non-empty sheet of readable workbooks."""
-    a = analysed(spark, base_dir).where(F.col("kind") == "excel")
-    return _sheet_rows(a).select("file_id", "sheet_no", "sheet", "row_no", "cells")
+    return workbook_rows(export_files(spark, base_dir))
 
 
 def scan_workbook_tables(spark: SparkSession, base_dir: str, all_sheets: bool = False) -> DataFrame:
-    """Workbooks read header-first: the first present row names the columns."""
-    a = analysed(spark, base_dir).where(F.col("kind") == "excel")
-    sheets = _sheets(a) if all_sheets else \
-        keep_where(a, F.size("sheets") > 0).select("file_id", F.col("sheets")[0].alias("s"))
-    i = var("i")
-    first = f"get(filter({layout.positions('s.rows')}, {i} -> get(s.rows, {i}) IS NOT NULL), 0)"
-    with_header = sheets.withColumn("header_row", F.expr(first)).withColumn(
-        "names", F.expr(layout.header_names("get(s.rows, header_row)", "s.width")))
-    j = var("j")
-    later = (f"transform(filter({layout.positions('s.rows')}, {j} -> {j} > header_row "
-             f"AND get(s.rows, {j}) IS NOT NULL), {j} -> named_struct('row_no', CAST({j} AS BIGINT), "
-             f"'cells', get(s.rows, {j})))")
-    rows = unnest(with_header, F.expr(later), "r", ["file_id", F.col("s.sheet_no").alias("sheet_no"), "names"])
-    cells = unnest(rows, F.arrays_zip(F.col("names").alias("column_name"), F.col("r.cells").alias("value")),
-                   "c", ["file_id", "sheet_no", F.col("r.row_no").alias("row_no")])
-    return cells.where(F.col("c.value").isNotNull()).select(
-        "file_id", "sheet_no", "row_no", F.col("c.column_name").alias("column_name"),
-        F.col("c.value").alias("value"))
+    """Workbooks read header-first: the first present row names the columns.
+
+    Only the header rows are grouped and joined back, so a sheet's rows never
+    meet in one place. Without ``all_sheets``, the first non-empty sheet of each workbook is read.
+    """
+    rows = workbook_rows(export_files(spark, base_dir))
+    headers = rows.groupBy("file_id", "sheet_no").agg(F.min(F.struct("row_no", "cells")).alias("first"))
+    if not all_sheets:
+        headers = headers.groupBy("file_id").agg(F.min(F.struct("sheet_no", "first")).alias("s")).select("file_id", "s.*")
+    names = headers.select("file_id", "sheet_no", F.col("first.row_no").alias("header_row"),
+                           F.expr(layout.header_names("first.cells", "size(first.cells)")).alias("names"))
+    later = rows.join(names, ["file_id", "sheet_no"]).where("row_no > header_row")
+    cells = unnest(later, F.arrays_zip(F.col("names").alias("column_name"), F.col("cells").alias("value")),
+                   "c", ["file_id", "sheet_no", "row_no"])
+    return cells.select("file_id", "sheet_no", "row_no", "c.column_name", "c.value").where("value is not null")
 
 
 def scan_plain_csv(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -1,9 +1,9 @@
 """Read the cell grid of an Office Open XML workbook (``.xlsx``) from its bytes.
 
 A small per-file helper used inside Spark tasks: it walks the zip members with
-the standard library and returns every non-empty sheet as a dense list of rows
-(index = 0-based sheet row), where rows absent from the sheet are ``None`` and
-absent cells are ``None``. Cell text follows spreadsheet display rules for the
+the standard library and gives the rows of every non-empty sheet, one at a time
+or as a dense list (index = 0-based sheet row, ``None`` for rows left out).
+Absent cells are ``None``. Cell text follows spreadsheet display rules for the
 value types exports use: shared and inline strings keep their text, numbers
 print without a decimal point when integral and in shortest form otherwise,
 booleans print as ``TRUE``/``FALSE``; formula cells use their cached value.
@@ -16,6 +16,8 @@ import json
 import re
 import zipfile
 import zlib
+from collections.abc import Iterable, Iterator
+from typing import IO
 from xml.etree import ElementTree
 
 _MAIN = "{http://schemas.openxmlformats.org/spreadsheetml/2006/main}"
@@ -103,18 +105,27 @@ def _cell_text(cell, shared: list[str]):
         return raw
 
 
-def _read_sheet(xml_bytes: bytes, shared: list[str]):
-    """Dense rows of one sheet and its width (last used column), or None if empty."""
-    root = ElementTree.fromstring(xml_bytes)
-    present: dict[int, dict[int, str]] = {}
+def _sheet_rows(sheet: IO[bytes], shared: list[str]) -> Iterator[tuple[int, dict[int, str]]]:
+    """The rows of a sheet one at a time: 0-based row index, and text by 0-based column.
+
+    The sheet is read piece by piece and each row's nodes are let go once it is
+    out, so memory does not grow with the number of rows.
+    """
+    open_nodes = []
     next_row = 0
-    for row in root.iter(f"{_MAIN}row"):
-        row_ref = row.get("r")
+    for event, node in ElementTree.iterparse(sheet, ("start", "end")):
+        if event == "start":
+            open_nodes.append(node)
+            continue
+        open_nodes.pop()
+        if node.tag != f"{_MAIN}row":
+            continue
+        row_ref = node.get("r")
         row_index = int(row_ref) - 1 if row_ref else next_row
         next_row = row_index + 1
-        cells = present.setdefault(row_index, {})
+        cells = {}
         next_col = 0
-        for cell in row.iter(f"{_MAIN}c"):
+        for cell in node.iter(f"{_MAIN}c"):
             ref = cell.get("r")
             match = _CELL_REF.match(ref) if ref else None
             col_index = _column_index(match.group(1)) if match else next_col
@@ -122,19 +133,18 @@ def _read_sheet(xml_bytes: bytes, shared: list[str]):
             text = _cell_text(cell, shared)
             if text is not None:
                 cells[col_index] = text
-    used = {r: c for r, c in present.items() if c}
-    if not any(v.strip() for cells in used.values() for v in cells.values()):
-        return None
-    width = max(max(cells) for cells in used.values()) + 1
-    last_row = max(present)
-    rows = []
-    for r in range(last_row + 1):
-        if r not in present:
-            rows.append(None)
-            continue
-        cells = present[r]
-        rows.append([cells.get(j) for j in range(width)])
-    return rows, width
+        if open_nodes:
+            open_nodes[-1].remove(node)
+        yield row_index, cells
+
+
+def _used_width(rows: Iterable[tuple[int, dict[int, str]]]) -> int:
+    """The last used column of a sheet, counted from 1; 0 if all cells are blank."""
+    width, filled = 0, False
+    for _, cells in rows:
+        width = max([width, *(column + 1 for column in cells)])
+        filled = filled or any(text.strip() for text in cells.values())
+    return width if filled else 0
 
 
 #: What reading a damaged, truncated or encrypted archive or sheet may raise.
@@ -142,10 +152,13 @@ DAMAGED = (zipfile.BadZipFile, zlib.error, EOFError, RuntimeError, KeyError, Ind
            ValueError, OSError)
 
 
-def read_workbook(content: bytes) -> list[dict]:
-    """Every non-empty sheet of a workbook as ``{sheet_no, sheet, width, rows}``.
+def stream_sheets(content: bytes) -> Iterator[tuple[int, str, int, Iterator[tuple[int, list[str | None]]]]]:
+    """Every non-empty sheet of a workbook as number, name, width and an iterator of its rows.
 
-    Raises :class:`UnreadableWorkbook` when the bytes cannot be opened.
+    A row is its 0-based index and its cells, as many as the sheet is wide; rows
+    that the sheet leaves out do not appear. Each sheet is read twice, first for
+    its width, so that only the shared texts of the workbook are held. A damaged
+    sheet is left out. Raises :class:`UnreadableWorkbook` when the bytes cannot be opened.
     """
     try:
         archive = zipfile.ZipFile(io.BytesIO(content))
@@ -153,16 +166,29 @@ def read_workbook(content: bytes) -> list[dict]:
         targets = _sheet_targets(archive)
     except DAMAGED as exc:
         raise UnreadableWorkbook(str(exc)) from exc
-    sheets = []
+
+    def padded(member: str, width: int) -> Iterator[tuple[int, list[str | None]]]:
+        with archive.open(member) as sheet:
+            for row_index, cells in _sheet_rows(sheet, shared):
+                yield row_index, [cells.get(j) for j in range(width)]
+
     for sheet_no, (name, member) in enumerate(targets):
         try:
-            parsed = _read_sheet(archive.read(member), shared)
+            with archive.open(member) as sheet:
+                width = _used_width(_sheet_rows(sheet, shared))
         except DAMAGED:
             continue
-        if parsed is None:
-            continue
-        rows, width = parsed
-        sheets.append({"sheet_no": sheet_no, "sheet": name, "width": width, "rows": rows})
+        if width:
+            yield sheet_no, name, width, padded(member, width)
+
+
+def read_workbook(content: bytes) -> list[dict]:
+    """Every non-empty sheet of a workbook as ``{sheet_no, sheet, width, rows}``, with ``None`` for rows left out."""
+    sheets = []
+    for sheet_no, name, width, rows in stream_sheets(content):
+        present = dict(rows)
+        dense = [present.get(r) for r in range(max(present) + 1)]
+        sheets.append({"sheet_no": sheet_no, "sheet": name, "width": width, "rows": dense})
     return sheets
 
 
