@@ -234,6 +234,7 @@ def upsert_current_products(spark: SparkSession, base_dir: str, table_dir: str |
 
     Without a ``batch_id`` the batch is known by its content: the same rows
     merged again change nothing, and other rows in the same folder are merged.
+    Where two batches may hold the same rows and both count, give each an id of its own.
     """
     rules = _rules(spark, base_dir)
     rows = canonical.canonical_rows(_snapshots(spark, base_dir), rules)
