@@ -1,7 +1,9 @@
 """Outputs of many sources are written by the tasks, whatever their number and columns. All rows are made up for the tests."""
 
+from rankclean.plans import deliver
 from rankclean.sinks import named_outputs
 from rankclean.sinks.writers import BOM
+from test_deliver import as_files
 
 
 def test_driver_work_does_not_grow_with_the_sources(spark, tmp_path, monkeypatch):
@@ -26,3 +28,14 @@ def test_csv_bundle_of_several_tasks(spark, tmp_path):
     schema = f"`{BOM}source` string, id long, x string"
     back = named_outputs.NamedOutputs(spark, str(tmp_path), "csv").read("/in/a.csv", schema).collect()
     assert sorted(map(tuple, back)) == sorted(map(tuple, rows.collect()))
+
+
+def test_spark_jobs_do_not_grow_with_the_layouts(spark, tmp_path):
+    def jobs(n):
+        texts = {f"/in/{i}.csv": f"排名,商品,佣金比例,周销量,extra {i}\n1,杯子,20%,1w~2w,{i}\n" for i in range(n)}
+        before = max(spark.sparkContext.statusTracker().getJobIdsForGroup(), default=-1)
+        result = deliver.deliver(as_files(spark, texts), {}, f"{tmp_path}/{n}").collect()
+        assert {(r.status, r.n_rows, r.n_columns) for r in result} == {("written", 1, 7)}
+        return max(spark.sparkContext.statusTracker().getJobIdsForGroup()) - before
+
+    assert abs(jobs(2) - jobs(12)) < 10
