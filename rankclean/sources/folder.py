@@ -1,41 +1,41 @@
 """Export files that lie in a storage folder, read as a table of files.
 
-Spark's own reader lists and reads the files in parallel. It passes over empty
-files and over names that start with ``_`` or a dot; these are found by walking
-the folder once, which brings names and sizes, but no content, to the driver.
+The folder is listed once, which brings names and sizes, but no content, to the
+driver; the tasks read the files. Names that start with ``_`` or a dot count like any others.
 """
 
 from __future__ import annotations
 
 import re
-from datetime import UTC, datetime
+from collections.abc import Iterator
 
+import pandas as pd
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rankclean.session import hadoop_path, new_run_dir, read_path
-from rankclean.sources.files import glob_to_regex
+from rankclean.session import hadoop_path, open_store
+from rankclean.sources.files import READ_BYTES, glob_to_regex
 
 #: Subfolder of a cleaned folder that holds the outputs and is never read.
 OUTPUTS = "cleaned"
 FILES = "path string, modified timestamp, length long, content binary"
+#: Files that Hadoop keeps beside those it writes to local folders.
+CHECKSUMS = re.compile(r"\..*\.crc$", re.DOTALL)
+#: Bytes of files for each task, about.
+TASK_BYTES = 1 << 25
 
 
-def _roots(system, folder) -> list[str]:
-    """What lies directly in the folder and is open to Spark's reader, without the outputs."""
-    names = [status.getPath() for status in system.listStatus(folder)]
-    return [read_path(path.toString()) for path in names if path.getName()[0] not in "_." and path.getName() != OUTPUTS]
-
-
-def _walk(system, folder, pattern: str):
-    """(relative path, status) of every matching file at any depth, without the outputs."""
-    matches, files = re.compile(glob_to_regex(pattern)), system.listFiles(folder, True)
-    start = len(folder.toString().rstrip("/")) + 1
-    while files.hasNext():
-        status = files.next()
-        relative = status.getPath().toString()[start:]
-        if not relative.startswith(f"{OUTPUTS}/") and matches.match(relative.rsplit("/", 1)[-1]):
-            yield relative, status
+def _listed(store: fs.FileSystem, folder: str, pattern: str) -> list[tuple]:
+    """Relative path, time in microseconds and size of every matching file at any depth, without the outputs."""
+    matches, found = re.compile(glob_to_regex(pattern)), []
+    start = len(folder) + 1
+    for top in store.get_file_info(fs.FileSelector(folder)):
+        inside = [top] if top.is_file else [] if top.base_name == OUTPUTS else store.get_file_info(
+            fs.FileSelector(top.path, recursive=True))
+        found += [(info.path[start:], info.mtime_ns // 1000, info.size) for info in inside
+                  if info.is_file and matches.match(info.base_name) and not CHECKSUMS.match(info.base_name)]
+    return found
 
 
 def read_folder(spark: SparkSession, folder: str, pattern: str = "*.csv") -> DataFrame:
@@ -43,45 +43,26 @@ def read_folder(spark: SparkSession, folder: str, pattern: str = "*.csv") -> Dat
 
     Returns file_id (a hash of the path), path (relative to the folder),
     modified, length and content. Files below ``cleaned`` are left out. No match
-    raises ``ValueError``.
+    raises ``ValueError``. Every machine must reach the folder: a mounted folder or HDFS.
     """
-    root, system = hadoop_path(spark, folder)
-    passed_over, found = [], 0
-    copies, to_copy = new_run_dir(spark, "passed_over_files"), []
-    for relative, status in _walk(system, root, pattern):
-        found += 1
-        hidden = any(part[0] in "_." for part in relative.split("/"))
-        if status.getLen() == 0:
-            modified = datetime.fromtimestamp(status.getModificationTime() / 1000, UTC)
-            passed_over.append((relative, modified, 0, bytearray()))
-        elif hidden:
-            to_copy.append((relative, status.getPath()))
-    if not found:
+    root = hadoop_path(spark, folder)[0].toString().rstrip("/")
+    store, top = open_store(root)
+    files = _listed(store, top, pattern)
+    if not files:
         raise ValueError(f"no file in {folder} matches {pattern!r}")
-    files = spark.createDataFrame(passed_over, FILES)
-    if len(passed_over) + len(to_copy) < found:
-        reader = spark.read.format("binaryFile").option("recursiveFileLookup", "true").option(
-            "pathGlobFilter", re.sub(r"([{}])", r"\\\1", pattern))
-        read = reader.load(_roots(system, root))
-        start = len(root.toString().rstrip("/")) + 2
-        files = files.unionByName(read.select(F.expr(f"substring(path, {start})").alias("path"),
-                                              F.col("modificationTime").alias("modified"), "length", "content"))
-    if to_copy:
-        files = files.unionByName(_copied(spark, system, to_copy, copies))
-    return files.select(F.xxhash64("path").alias("file_id"), "path", "modified", "length", "content")
 
+    def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        store, top = open_store(root)
+        for batch in batches:
+            # So many rows at a time that their content stays small.
+            for _, some in batch.groupby(batch["length"].cumsum() // READ_BYTES):
+                contents = []
+                for path in some["path"]:
+                    with store.open_input_file(f"{top}/{path}") as file:
+                        contents.append(file.read())
+                yield some.assign(content=contents)
 
-def _copied(spark: SparkSession, system, files: list, folder: str) -> DataFrame:
-    """Files whose names Spark's reader passes over, read from copies with plain names."""
-    target, target_system = hadoop_path(spark, folder)
-    util, conf = spark.sparkContext._jvm.org.apache.hadoop.fs.FileUtil, spark.sparkContext._jsc.hadoopConfiguration()
-    target_system.mkdirs(target)
-    names = []
-    for number, (relative, path) in enumerate(files):
-        copy = f"{target.toString()}/file-{number}"
-        util.copy(system, path, target_system, hadoop_path(spark, copy)[0], False, conf)
-        modified = datetime.fromtimestamp(system.getFileStatus(path).getModificationTime() / 1000, UTC)
-        names.append((copy, relative, modified))
-    known = spark.createDataFrame(names, "copy string, relative string, modified timestamp")
-    read = spark.read.format("binaryFile").load(target.toString()).select(F.col("path").alias("copy"), "length", "content")
-    return read.join(known, "copy").select(F.col("relative").alias("path"), "modified", "length", "content")
+    tasks = max(4 * spark.sparkContext.defaultParallelism, sum(size for _, _, size in files) // TASK_BYTES)
+    listed = spark.createDataFrame(files, "path string, micros long, length long").repartition(tasks, "path")
+    return listed.select("path", F.timestamp_micros("micros").alias("modified"), "length").mapInPandas(read, FILES).select(
+        F.xxhash64("path").alias("file_id"), "path", "modified", "length", "content")
