@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from rankclean import config
 from rankclean.functions import numbers
+from rankclean.functions.arrays import keep_where
 from rankclean.operators import clean, profile
 from rankclean.sources.files import read_table
 
@@ -159,7 +160,7 @@ def strict_lenient_diff_rows(spark: SparkSession, base_dir: str, tolerance: floa
     differ = (s.isNull() != lenient.isNull()) | (
         s.isNotNull() & lenient.isNotNull()
         & (F.abs(s - lenient) > F.lit(tolerance) * F.greatest(F.abs(s), F.abs(lenient))))
-    return long.where(differ)
+    return keep_where(long, differ)         # a plain filter would parse every value several times
 
 
 # ------------------------------------------------------------------ reports
