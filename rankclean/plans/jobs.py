@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rankclean import config
-from rankclean.functions.arrays import unnest
 from rankclean.operators import canonical, clean, extract, profile, recover
 from rankclean.plans import deliver, exports, ranking
 from rankclean.session import new_run_dir
@@ -76,20 +75,13 @@ def web_export_bundle(spark: SparkSession, base_dir: str, out_dir: str | None =
     analysed = _written(spark, extract.outcomes(exports.analysed(spark, base_dir)), f"{out}/analysed")
     renames = exports.field_renames(spark, base_dir)
     ok = analysed.where(F.col("main").isNotNull() & ~F.col("legacy") & F.col("readable"))
-    named = ok.select(
-        "file_id", "path", F.col("main").alias("main"),
-        F.expr(extract.renamed_columns("main.columns", renames)).alias("names"),
-        writers.source_folder("path").alias("source_dir"),
-        writers.output_name("path", "csv").alias("entry"))
-    header = named.select("file_id", "source_dir", "entry", F.lit(-1).cast("bigint").alias("line_no"),
-                          F.expr(writers.header_line("names")).alias("line"))
-    body = unnest(named, "main.data", "r", ["file_id", "source_dir", "entry"]).select(
-        "file_id", "source_dir", "entry", F.col("r.row_no").alias("line_no"),
-        F.expr(writers.csv_line("r.cells")).alias("line"))
-    writers.write_file_csvs(header.unionByName(body), f"{out}/bundle", compression="gzip")
+    # The id in the path keeps files apart whose paths are equal.
+    apart = F.concat(writers.source_folder("path"), F.lit("/"), F.col("file_id").cast("string"), F.lit("/"), base_name(F.col("path")))
+    deliver.write_tables(analysed.withColumn("path", apart), renames,
+                         NamedOutputs(spark, f"{out}/bundle", "csv", bom=True, compression="gzip"), helpers=False)
     writers.write_parquet(exports.batch_summary_of(analysed), f"{out}/summary")
-    entries = named.select("file_id", F.col("entry").alias("entry_name"),
-                           F.col("main.n_rows").alias("n_rows"), F.size("names").cast("int").alias("n_columns"))
+    entries = ok.select("file_id", writers.output_name("path", "csv").alias("entry_name"),
+                        F.col("main.n_rows").alias("n_rows"), F.size("main.columns").cast("int").alias("n_columns"))
     writers.write_parquet(entries, f"{out}/entries")
     return spark.read.parquet(f"{out}/entries")
 

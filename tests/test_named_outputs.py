@@ -1,8 +1,11 @@
 """Outputs of many sources are written by the tasks, whatever their number and columns. All rows are made up for the tests."""
 
+import gzip
 import os
 
-from rankclean.plans import deliver
+from pyspark.sql import functions as F
+
+from rankclean.plans import deliver, jobs
 from rankclean.session import shared_dir
 from rankclean.sinks import named_outputs
 from rankclean.sinks.writers import BOM
@@ -54,3 +57,17 @@ def test_reading_a_folder_copies_no_files(spark, tmp_path):
     rows = read_folder(spark, str(tmp_path), "*").collect()
     assert {r.path: bytes(r.content).decode() for r in rows} == {n: n for n in ("a.csv", "_b.csv", ".c.csv", "sub/_d/e.csv")}
     assert stored() == before
+
+
+def test_bundle_entries_hold_the_files_own_columns(spark, tmp_path):
+    texts = {"/in/a.csv": "排名,商品,佣金比例,周销量\n1,杯子,20%,1w~2w\n2,\"x\",,\n", "/in/b.txt": "hello"}
+    files = as_files(spark, texts)
+    same_path = files.where("file_id = 0").withColumn("file_id", F.lit(7).cast("long"))
+    files.union(same_path).write.parquet(f"{tmp_path}/data/export_files.parquet")
+    rule = [("商品", "product", "product", False, "string")]
+    spark.createDataFrame(rule, "source_name string, canonical_name string, column_name string, required boolean, data_type string") \
+        .write.parquet(f"{tmp_path}/data/field_rules.parquet")
+    entries = jobs.web_export_bundle(spark, f"{tmp_path}/data", f"{tmp_path}/out").collect()
+    assert sorted(map(tuple, entries)) == [(0, "a_cleaned.csv", 2, 4), (7, "a_cleaned.csv", 2, 4)]
+    written = [gzip.decompress(path.read_bytes()).decode() for path in (tmp_path / "out/bundle").rglob("*.csv.gz")]
+    assert len(written) == 2 and all(text.startswith(f"{BOM}排名,product,佣金比例,周销量\n") for text in written)
