@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from rankclean.functions import numbers
+from rankclean.functions.text import strip
 
 NUMBER = re.compile(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$")
 PLAIN = re.compile(r"^-?([0-9]+\.?[0-9]*|\.[0-9]+)$")
@@ -162,6 +163,17 @@ def test_documented_examples(spark):
     assert (row.b, row.c, row.d, row.e) == (0.2, 3000.0, 100000.0, None)
 
 
+def test_strip_takes_all_white_space_without_a_pattern(spark):
+    texts = [(f"{c} {c}a{c}b{c}{c}",) for c in map(chr, range(0x10000)) if not "\ud800" <= c <= "\udfff"]
+    rows = spark.createDataFrame(texts, "v string").select("v", F.expr(strip("v")).alias("stripped")).collect()
+    assert [r.v for r in rows if r.stripped != r.v.strip()] == []
+    assert "regexp" not in strip("v")       # patterns take several times as long, and every cell is stripped
+
+
+def test_each_part_of_a_lenient_token_is_read_once():
+    assert numbers.unit_number("v").count("regexp_extract") == 2
+
+
 RANKING_COLUMNS = ["commission_rate", "sales_30d", "sales_week", "revenue", "conversion_rate",
                    "live_revenue", "card_revenue", "influencers_week"]
 
