@@ -57,11 +57,12 @@ def merge_products(files: DataFrame, renames: dict[str, str]) -> DataFrame:
     """
     main = exports.analysed_files(files.sparkSession, files).where(extract.is_clean())       # stored, as it is read twice
     tables = main.select("file_id", "modified", F.col("main.columns").alias("columns"), F.col("main.data").alias("data"),
-                         F.expr(extract.renamed_columns("main.columns", renames)).alias("renamed"))
-    rows = unnest(tables, "data", "row", ["file_id", "modified", "columns", "renamed"])
+                         F.expr(extract.renamed_columns("main.columns", renames)).alias("renamed"),
+                         F.expr(extract.helper_places("main.columns")).alias("places"))
+    rows = unnest(tables, "data", "row", ["file_id", "modified", "columns", "renamed", "places"])
     link = extract.cell_of("columns", "row.cells", config.LINK_FIELD)
     listed = rows.withColumn("product", product_of(link)).where("product IS NOT NULL").withColumn(
-        "numbers", F.expr(extract.helper_map("columns", "row.cells")))
+        "numbers", F.expr(extract.helper_map("places", "row.cells")))
     cell = F.arrays_zip(F.col("columns").alias("header"), F.col("renamed").alias("name"), F.col("row.cells").alias("value"))
     cells = unnest(listed, cell, "c", ["product", "numbers", F.struct(
         "modified", "file_id", (-F.col("row.row_no")).alias("up")).alias("at")]).where(f"NOT {is_blank('c.value')}")
